@@ -81,3 +81,23 @@ def upsert_snapshots(spark: SparkSession, data_dir: str,
     batch = clean_catalog(detail_rows(spark, data_dir), "positional").checkpoint(eager=True)
     ct.replace_snapshots(spark, batch, root)
     return ct.read_catalog(spark, root).select(*CATALOG_COLUMNS)
+
+
+APPEND_SNAPSHOT_SQL = """
+SELECT *, CAST(scrapy_datetime AS DATE) AS snapshot_date FROM catalog_history
+"""
+
+CATALOG_COMPACTION_SQL = "SELECT DISTINCT * FROM catalog_history"
+
+
+def _upsert_sql() -> str:
+    from seamline.plans.cleaning import CLEAN_CATALOG_SQL
+    return f"""
+WITH new AS (SELECT * FROM ({CLEAN_CATALOG_SQL}))
+SELECT h.* FROM catalog_history h
+WHERE NOT EXISTS (SELECT 1 FROM new WHERE new.scrapy_datetime = h.scrapy_datetime)
+UNION ALL SELECT * FROM new
+"""
+
+
+UPSERT_SNAPSHOTS_SQL = _upsert_sql()

@@ -140,3 +140,17 @@ def read_exported_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
     return text.select("file_name", F.row_number().over(w).cast("int").alias("line_no"),
                        F.col("value").alias("line"))
+
+
+EXPORT_SNAPSHOT_CSV_SQL = """
+SELECT scrapy_datetime,
+       row_number() OVER (PARTITION BY scrapy_datetime ORDER BY
+         product_id NULLS FIRST, fit NULLS FIRST, sustainable NULLS FIRST,
+         product_name NULLS FIRST, product_price NULLS FIRST, color_name NULLS FIRST,
+         style_id NULLS FIRST, color_id NULLS FIRST, scrapy_datetime NULLS FIRST,
+         size_number NULLS FIRST, size_model NULLS FIRST, cotton NULLS FIRST,
+         polyester NULLS FIRST, elastane NULLS FIRST, elasterell NULLS FIRST) - 1 AS row_index,
+       product_id, style_id, color_id, product_name, color_name, fit, product_price,
+       size_number, size_model, cotton, polyester, elastane, elasterell, sustainable
+FROM catalog_history
+"""
