@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space stripped around names: ASCII space, tab, newline, carriage
-# return, form feed and vertical tab, plus the Unicode spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space stripped around names: the characters Python's str.strip()
+# removes (ASCII tab, newline, vertical tab, form feed, carriage return, the
+# separators 0x1C-0x1F, space, and the Unicode spaces and line separators).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # The price pattern of product pages: digits, an optional dot, digits. It needs
 # at least two digits and ignores thousands separators ('$ 1,299.00' -> '299.00').
 PRICE_PATTERN = r"\d+\.?\d+"
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_STAMP_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_STAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -38,7 +41,7 @@ def extract_price(c: Column | str, pattern: str = PRICE_PATTERN) -> Column:
 def normalize_name(c: Column | str) -> Column:
     """'__' to a space, lower-case, strip edge white space, then each space to '_'."""
     c = F.lower(F.replace(col_(c), F.lit("__"), F.lit(" ")))
-    c = F.regexp_replace(c, _EDGE_SPACE, "")
+    c = F.btrim(c, F.lit(WHITESPACE))
     return F.replace(c, F.lit(" "), F.lit("_"))
 
 
@@ -71,7 +74,8 @@ def parse_stamp(c: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text to TIMESTAMP_NTZ; null for any other shape or
     an impossible date. Independent of the session time zone."""
     c = col_(c)
-    part = [F.regexp_extract(c, _STAMP_SHAPE, i).try_cast("int") for i in range(1, 7)]
+    spans = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    part = [F.substring(c, start, n).cast("int") for start, n in spans]
     return F.when(c.rlike(_STAMP_SHAPE),
                   F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4],
                                            part[5]))
@@ -79,7 +83,9 @@ def parse_stamp(c: Column | str) -> Column:
 
 def is_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits."""
-    return F.coalesce(col_(c).rlike(r"^[0-9]+$"), F.lit(False))
+    c = col_(c)
+    return F.coalesce((F.length(c) > 0) & (F.translate(c, "0123456789", "") == ""),
+                      F.lit(False))
 
 
 def split_code(c: Column | str) -> tuple[Column, Column]:

@@ -32,7 +32,8 @@ FROM d GROUP BY fit
 
 def assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range per fit: styles, colours and the colour list."""
-    return history(spark, data_dir).groupBy("fit").agg(
+    cols = ["fit", "style_id", "color_name"]
+    return history(spark, data_dir, cols).groupBy("fit").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("style_id").alias("n_styles"),
         F.count_distinct("color_name").alias("n_colors"),
@@ -54,7 +55,7 @@ FROM u GROUP BY material
 
 def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fibre: rows with a share, rows above zero, articles using it, mean share."""
-    d = history(spark, data_dir)
+    d = history(spark, data_dir, ["product_id"] + FIBRES)
     long = d.unpivot("product_id", FIBRES, "material", "share")
     return long.groupBy("material").agg(
         F.count("share").alias("n_rows"),
@@ -73,7 +74,7 @@ FROM d GROUP BY fit
 
 def material_by_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fibre mix per fit."""
-    return history(spark, data_dir).groupBy("fit").agg(
+    return history(spark, data_dir, ["fit"] + FIBRES).groupBy("fit").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(f).alias(f) for f in FIBRES])
 
 
@@ -88,8 +89,8 @@ FROM c ORDER BY n_products DESC, color_name LIMIT 10
 
 def color_popularity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` colours offered on the most articles (a top-k report)."""
-    per = (history(spark, data_dir).filter(F.col("color_name").isNotNull())
-           .groupBy("color_name")
+    per = (history(spark, data_dir, ["color_name", "product_id"])
+           .filter(F.col("color_name").isNotNull()).groupBy("color_name")
            .agg(F.count_distinct("product_id").alias("n_products"),
                 F.count(F.lit(1)).alias("n_rows")))
     order = [F.col("n_products").desc(), F.col("color_name")]
@@ -145,7 +146,8 @@ SELECT fit, n_products, n_sustainable, n_sustainable / n_products AS share FROM
 
 def sustainable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of articles per fit that declare more sustainable materials."""
-    g = history(spark, data_dir).groupBy("fit").agg(
+    cols = ["fit", "product_id", "sustainable"]
+    g = history(spark, data_dir, cols).groupBy("fit").agg(
         F.count_distinct("product_id").alias("n_products"),
         F.count_distinct(F.when(has_text("sustainable"), F.col("product_id")))
         .alias("n_sustainable"))
@@ -161,8 +163,8 @@ FROM d WHERE size_model IS NOT NULL GROUP BY size_model
 
 def model_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes the models wear, with their mean height."""
-    return (history(spark, data_dir).filter(F.col("size_model").isNotNull())
-            .groupBy("size_model")
+    return (history(spark, data_dir, ["size_model", "product_id", "size_number"])
+            .filter(F.col("size_model").isNotNull()).groupBy("size_model")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("product_id").alias("n_products"),
                  F.avg("size_number").alias("mean_height")))

@@ -16,7 +16,7 @@ from seamline.functions import composition as comp
 from seamline.functions import text as T
 from seamline.operators.dedup import keep_last
 from seamline.schemas import CATALOG_COLUMNS, CATALOG_KEY
-from seamline.sources.tables import detail_rows
+from seamline.sources.tables import detail_rows, spread
 
 CRAWL_ORDER = ["run_id", "listing_pos", "variant_pos", "line_pos"]
 
@@ -26,7 +26,7 @@ def typed_detail(raw: DataFrame) -> DataFrame:
 
     Keeps crawl positions and both composition texts for the later steps.
     """
-    valid = raw.filter(T.is_digits("product_id"))
+    valid = spread(raw.filter(T.is_digits("product_id")))
     return valid.select(
         F.col("product_id").try_cast("long").alias("product_id"),
         F.col("style_id").try_cast("long").alias("style_id"),
@@ -122,7 +122,7 @@ def detail_row_reasons(raw: DataFrame) -> DataFrame:
     price_num = F.trim(F.replace(F.col("product_price"), F.lit("$"), F.lit(""))).try_cast("double")
     rules = [
         ("null_id", pid.isNull()),
-        ("bad_id", ~F.coalesce(pid.rlike(r"^[0-9]{4,18}$"), F.lit(False))),
+        ("bad_id", ~F.coalesce(pid.rlike(r"^[0-9]{4,18}\z"), F.lit(False))),
         ("split_mismatch", ~F.coalesce(F.concat(F.col("style_id"), F.col("color_id")) == pid,
                                        F.lit(False))),
         ("bad_price", F.col("product_price").isNull() | price_num.isNull()),
@@ -224,8 +224,8 @@ typed AS (
   SELECT TRY_CAST(product_id AS BIGINT) AS product_id,
          TRY_CAST(style_id AS BIGINT) AS style_id,
          TRY_CAST(color_id AS BIGINT) AS color_id,
-         replace(regexp_replace(lower(replace(product_name, '__', ' ')), '^\s+|\s+$', '', 'g'),
-                 ' ', '_') AS product_name,
+         replace(trim(lower(replace(product_name, '__', ' ')), 'WHITESPACE_CHARS'), ' ', '_')
+           AS product_name,
          lower(translate(color_name, ' /', '__')) AS color_name,
          lower(replace(fit, ' ', '_')) AS fit,
          TRY_CAST(replace(product_price, '$', '') AS DOUBLE) AS product_price,
@@ -237,7 +237,7 @@ typed AS (
          product_category, composition, composition_raw,
          run_id, listing_pos, variant_pos, line_pos
   FROM detail_rows WHERE regexp_full_match(product_id, '[0-9]+')
-)"""
+)""".replace("WHITESPACE_CHARS", T.WHITESPACE)
 
 _KEY_SQL = ("product_id, product_name, product_price, scrapy_datetime, style_id, color_id, "
             "color_name, fit")

@@ -14,14 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.operators.dedup import distinct_projection
 from seamline.sources.tables import catalog_history
 
 _DISTINCT = "WITH d AS (SELECT DISTINCT * FROM catalog_history)\n"
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog history with double-appended copies counted once."""
-    return catalog_history(spark, data_dir).distinct()
+def history(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """The catalog history with double-appended copies counted once; with
+    ``cols``, only those columns of the distinct rows (a narrower shuffle)."""
+    h = catalog_history(spark, data_dir)
+    return h.distinct() if cols is None else distinct_projection(h, cols)
 
 
 MEDIAN_PRICE_SQL = _DISTINCT + """
@@ -33,7 +36,7 @@ FROM d
 
 def median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested selling price: the median competitor price over all history."""
-    return history(spark, data_dir).agg(
+    return history(spark, data_dir, ["product_price"]).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("product_price").alias("n_priced"),
         F.median("product_price").alias("median_price"),
@@ -51,7 +54,8 @@ FROM d GROUP BY product_category, fit
 
 def median_price_by_category_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per product category and type (fit); the main pricing answer."""
-    return history(spark, data_dir).groupBy("product_category", "fit").agg(
+    cols = ["product_category", "fit", "product_id", "product_price"]
+    return history(spark, data_dir, cols).groupBy("product_category", "fit").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("product_id").alias("n_products"),
         F.median("product_price").alias("median_price"),
@@ -69,7 +73,8 @@ FROM d GROUP BY fit, product_name
 
 def median_price_by_fit_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per fit and product name (category and type on catalog columns)."""
-    return history(spark, data_dir).groupBy("fit", "product_name").agg(
+    cols = ["fit", "product_name", "style_id", "product_price"]
+    return history(spark, data_dir, cols).groupBy("fit", "product_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("style_id").alias("n_styles"),
         F.median("product_price").alias("median_price"),
@@ -86,7 +91,8 @@ FROM d WHERE product_price IS NOT NULL GROUP BY 1
 def price_histogram(spark: SparkSession, data_dir: str, width: float = 5.0) -> DataFrame:
     """Rows and articles per price band of ``width`` dollars."""
     band = (F.lit(width) * F.floor(F.col("product_price") / F.lit(width))).cast("double")
-    return (history(spark, data_dir).filter(F.col("product_price").isNotNull())
+    return (history(spark, data_dir, ["product_price", "product_id"])
+            .filter(F.col("product_price").isNotNull())
             .groupBy(band.alias("band_low"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("product_id").alias("n_products")))
@@ -103,7 +109,8 @@ FROM d GROUP BY style_id
 
 def style_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per style, the spread of prices across its colours and snapshots."""
-    return history(spark, data_dir).groupBy("style_id").agg(
+    cols = ["style_id", "color_id", "scrapy_datetime", "product_price"]
+    return history(spark, data_dir, cols).groupBy("style_id").agg(
         F.count_distinct("color_id").alias("n_colors"),
         F.count_distinct("scrapy_datetime").alias("n_snapshots"),
         F.min("product_price").alias("min_price"),
@@ -123,7 +130,8 @@ FROM d GROUP BY scrapy_datetime
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per catalog snapshot: size, styles and price level."""
-    return history(spark, data_dir).groupBy("scrapy_datetime").agg(
+    cols = ["scrapy_datetime", "product_id", "style_id", "product_price"]
+    return history(spark, data_dir, cols).groupBy("scrapy_datetime").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("product_id").alias("n_products"),
         F.count_distinct("style_id").alias("n_styles"),
@@ -142,7 +150,8 @@ FROM d WHERE product_price IS NOT NULL GROUP BY 1, 2
 
 def monthly_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per month and category, to follow the price level."""
-    return (history(spark, data_dir).filter(F.col("product_price").isNotNull())
+    cols = ["scrapy_datetime", "product_category", "product_price"]
+    return (history(spark, data_dir, cols).filter(F.col("product_price").isNotNull())
             .groupBy(F.date_format("scrapy_datetime", "yyyy-MM").alias("month"),
                      "product_category")
             .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -164,7 +173,8 @@ def median_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     One ``ROLLUP`` aggregation (an ``Expand`` feeding one hash aggregate);
     ``grouping_id`` tells rolled-up nulls from null values in the data.
     """
-    agg = history(spark, data_dir).rollup("product_category", "fit").agg(
+    cols = ["product_category", "fit", "product_price"]
+    agg = history(spark, data_dir, cols).rollup("product_category", "fit").agg(
         F.grouping_id().alias("gid"),
         F.count("product_price").alias("n_rows"),
         F.median("product_price").alias("median_price"),
@@ -182,7 +192,8 @@ def approx_median_price(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a bounded quantile summary per group (its rank
     error is at most n / ``accuracy``) and always returns a price of the group.
     """
-    return history(spark, data_dir).groupBy("product_category", "fit").agg(
+    cols = ["product_category", "fit", "product_price"]
+    return history(spark, data_dir, cols).groupBy("product_category", "fit").agg(
         F.count("product_price").alias("n_priced"),
         F.percentile_approx("product_price", 0.5, accuracy).alias("approx_median"),
     )
@@ -226,7 +237,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     fit), then joined back with null-safe keys; AQE broadcasts that side only
     when its measured size is small, and splits skewed groups otherwise.
     """
-    rows = history(spark, data_dir).filter(F.col("product_price").isNotNull())
+    cols = ["product_id", "scrapy_datetime", "product_category", "fit", "product_price"]
+    rows = history(spark, data_dir, cols).filter(F.col("product_price").isNotNull())
     keys = ["scrapy_datetime", "product_category", "fit"]
     med = rows.groupBy(*keys).agg(F.median("product_price").alias("group_median"))
     m = med.select(*[F.col(k).alias(f"m_{k}") for k in keys], "group_median")

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from seamline.functions import html as H
 from seamline.operators.dedup import keep_last
 from seamline.schemas import PARSED_PAGE
+from seamline.sources.tables import spread
 
 # The HTML helper only needs the standard library and pyarrow; shipping it by
 # value lets executors run it without installing this package.
@@ -41,7 +42,7 @@ def parse_pages(pages: DataFrame, keep: list[str], with_text: bool = False) -> D
     def run(batches):
         return H.page_batches(batches, keep, with_text)
 
-    return pages.select(*keep, "html").mapInArrow(run, schema)
+    return spread(pages.select(*keep, "html")).mapInArrow(run, schema)
 
 
 def select_elements(pages: DataFrame, tag: str, cls: str | None,
@@ -53,7 +54,7 @@ def select_elements(pages: DataFrame, tag: str, cls: str | None,
     def run(batches):
         return H.select_batches(batches, tag, cls, attr)
 
-    return pages.select("page_id", "html").mapInArrow(run, schema)
+    return spread(pages.select("page_id", "html")).mapInArrow(run, schema)
 
 
 def latest_parsed(pages: DataFrame, with_text: bool = False) -> DataFrame:
