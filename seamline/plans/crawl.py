@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seamline.functions import composition as comp
 from seamline.functions import text as T
-from seamline.session import checkpoint_dir
+from seamline.session import checkpoint_dir, scratch_path
 from seamline.sources.pages import (PRODUCT_PREFIX, is_ok, latest_parsed, parse_pages,
                                     select_elements)
 from seamline.sources.tables import crawl_pages, crawl_runs, detail_rows
@@ -283,9 +283,15 @@ def run_stamps(pages: DataFrame) -> DataFrame:
         F.date_format(F.max("fetched_at"), T.STAMP_FORMAT).alias("scrapy_datetime"))
 
 
-def collect_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw detail rows per listed card, colour variant and description line."""
+def collect_details(spark: SparkSession, data_dir: str,
+                    report_path: str | None = None) -> DataFrame:
+    """Raw detail rows per listed card, colour variant and description line.
+
+    Description labels outside the template are written to ``report_path``
+    (default: a fresh folder under the checkpoint folder)."""
     index = _page_index(spark, data_dir)
+    unknown_labels(blocks_of(index)).write.mode("overwrite").parquet(
+        report_path or scratch_path(spark, "attribute_drift"))
     cards = listing_from_index(index, run_seeds(spark, data_dir))
     return details_from_index(index, cards, run_stamps(crawl_pages(spark, data_dir)))
 

@@ -49,6 +49,8 @@ def spread(df: DataFrame) -> DataFrame:
     cores, and is left as it is. A scan with fewer splits than the cluster has
     cores (a few big row groups) is redistributed round-robin so the parsing
     that follows is not confined to a few tasks."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
