@@ -16,6 +16,7 @@ from seamline.functions import composition as comp
 from seamline.functions import text as T
 from seamline.operators.dedup import keep_last
 from seamline.schemas import CATALOG_COLUMNS, CATALOG_KEY
+from seamline.session import scratch_path
 from seamline.sources.tables import detail_rows, spread
 
 CRAWL_ORDER = ["run_id", "listing_pos", "variant_pos", "line_pos"]
@@ -134,14 +135,12 @@ def detail_row_reasons(raw: DataFrame) -> DataFrame:
 def quarantine_detail_rows(spark: SparkSession, data_dir: str,
                            quarantine_path: str | None = None) -> DataFrame:
     """Raw rows the cleaning would drop or could not type, each with its first
-    failing rule. When ``quarantine_path`` is given the rows are also written
-    there as a parquet table."""
+    failing rule. The rows are appended to the quarantine table at
+    ``quarantine_path`` (default: a fresh folder under the checkpoint folder)."""
     raw = detail_rows(spark, data_dir)
     bad = (detail_row_reasons(raw).filter(F.col("reason").isNotNull())
            .select(*CRAWL_ORDER, "product_id", "product_price", "scrapy_datetime", "reason"))
-    if quarantine_path is not None:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-        return spark.read.schema(bad.schema).parquet(quarantine_path)
+    bad.write.mode("append").parquet(quarantine_path or scratch_path(spark, "detail_quarantine"))
     return bad
 
 

@@ -290,7 +290,7 @@ def collect_details(spark: SparkSession, data_dir: str,
     Description labels outside the template are written to ``report_path``
     (default: a fresh folder under the checkpoint folder)."""
     index = _page_index(spark, data_dir)
-    unknown_labels(blocks_of(index)).write.mode("overwrite").parquet(
+    unknown_labels(blocks_of(index)).write.mode("append").parquet(
         report_path or scratch_path(spark, "attribute_drift"))
     cards = listing_from_index(index, run_seeds(spark, data_dir))
     return details_from_index(index, cards, run_stamps(crawl_pages(spark, data_dir)))

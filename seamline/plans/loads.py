@@ -35,7 +35,7 @@ def run_etl(spark: SparkSession, data_dir: str, table_root: str | None = None,
     checkpoint_dir(spark)
     index = crawl.latest_parsed(crawl_pages(spark, data_dir)).checkpoint(eager=True)
     drift = crawl.unknown_labels(crawl.blocks_of(index))
-    drift.write.mode("overwrite").parquet(reports + "/attribute_drift")
+    drift.write.mode("append").parquet(reports + "/attribute_drift")
     cards = crawl.listing_from_index(index, crawl.run_seeds(spark, data_dir))
     details = crawl.details_from_index(index, cards,
                                        crawl.run_stamps(crawl_pages(spark, data_dir)))

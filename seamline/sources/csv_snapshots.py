@@ -59,7 +59,8 @@ def csv_field(c: Column, dtype) -> Column:
 
 def export_snapshot_csv(df: DataFrame, out_dir: str) -> DataFrame:
     """Write one CSV file per snapshot under ``out_dir`` (a ``snapshot=`` folder
-    each) and return the exported rows with their row index.
+    each; the folder must not exist yet) and return the exported rows with
+    their row index.
 
     Rows are numbered within their snapshot; a snapshot is written by one task
     since it is one file."""
@@ -79,7 +80,7 @@ def export_snapshot_csv(df: DataFrame, out_dir: str) -> DataFrame:
                        F.lit(HEADER).alias("value")))
     lines = body.unionByName(headers)
     (lines.repartition("snapshot").sortWithinPartitions("snapshot", "n")
-     .select("snapshot", "value").write.mode("overwrite").partitionBy("snapshot")
+     .select("snapshot", "value").write.mode("errorifexists").partitionBy("snapshot")
      .text(out_dir))
     return indexed
 
@@ -98,11 +99,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def load_lines(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Typed catalog rows from ``(file_name, line_no, line)`` rows; bad lines go
-    to the quarantine table at ``quarantine_path`` when it is given."""
+    to (are appended to) the quarantine table at ``quarantine_path`` when it is given."""
     c = classify_lines(lines)
     if quarantine_path is not None:
         (c.filter(F.col("kind") == "bad").select("file_name", "line_no", "line")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("append").parquet(quarantine_path))
     good = c.filter(F.col("kind") == "good")
     return good.select("file_name", "line_no", *[F.col("r")[k].alias(k) for k in CSV_COLUMNS])
 
