@@ -290,3 +290,28 @@ def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("scrapy_datetime", "prev_datetime", "n_products",
                       (F.col("n_products") - k).cast("long").alias("n_added"),
                       (F.col("n_prev") - k).cast("long").alias("n_removed"))
+
+
+FIT_SHARE_BY_CATEGORY_SQL = _DISTINCT + """
+, f AS (SELECT scrapy_datetime, product_category, fit, count(DISTINCT product_id) AS n_products
+        FROM d GROUP BY 1, 2, 3),
+  c AS (SELECT scrapy_datetime, product_category, count(DISTINCT product_id) AS n_category
+        FROM d GROUP BY 1, 2)
+SELECT f.scrapy_datetime, f.product_category, f.fit, f.n_products, c.n_category,
+       f.n_products / c.n_category AS share
+FROM f JOIN c ON f.scrapy_datetime = c.scrapy_datetime
+  AND f.product_category IS NOT DISTINCT FROM c.product_category
+"""
+
+
+def fit_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot and category, each fit's share of the category's articles,
+    to follow how the range shifts between types over time."""
+    d = history(spark, data_dir, ["scrapy_datetime", "product_category", "fit", "product_id"])
+    keys = ["scrapy_datetime", "product_category"]
+    per_fit = d.groupBy(*keys, "fit").agg(F.count_distinct("product_id").alias("n_products"))
+    per_cat = d.groupBy(*keys).agg(F.count_distinct("product_id").alias("n_category"))
+    c = per_cat.select(*[F.col(k).alias(f"c_{k}") for k in keys], "n_category")
+    j = per_fit.join(c, [per_fit[k].eqNullSafe(c[f"c_{k}"]) for k in keys])
+    return j.select(*keys, "fit", "n_products", "n_category",
+                    (F.col("n_products") / F.col("n_category")).alias("share"))

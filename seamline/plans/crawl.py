@@ -203,8 +203,9 @@ def _page_index(spark: SparkSession, data_dir: str, with_text: bool = False) ->
     return latest_parsed(crawl_pages(spark, data_dir), with_text).checkpoint(eager=True)
 
 
-def listing_from_index(index: DataFrame, runs: DataFrame) -> DataFrame:
-    """Cards of each run's full listing page, found through its landing page."""
+def listing_pages(index: DataFrame, runs: DataFrame) -> DataFrame:
+    """``(run_id, page)`` of each run's full listing page, found through its
+    landing page's item total."""
     landing = (index.join(runs, (index["run_id"] == runs["r_run_id"])
                           & (index["url"] == runs["seed_url"]))
                .filter(F.col("page.has_total_heading") & F.col("page.total_text").isNotNull())
@@ -212,8 +213,13 @@ def listing_from_index(index: DataFrame, runs: DataFrame) -> DataFrame:
                        T.listing_url("seed_url", F.col("page.total_text")).alias("listing_url")))
     listing = index.join(landing, (index["run_id"] == landing["l_run_id"])
                          & (index["url"] == landing["listing_url"]))
-    listing = listing.filter(F.col("page.has_listing"))
-    e = listing.select("run_id", F.posexplode("page.cards").alias("listing_pos", "c"))
+    return listing.filter(F.col("page.has_listing")).select("run_id", "page")
+
+
+def listing_from_index(index: DataFrame, runs: DataFrame) -> DataFrame:
+    """Cards of each run's full listing page."""
+    e = listing_pages(index, runs).select(
+        "run_id", F.posexplode("page.cards").alias("listing_pos", "c"))
     return e.select("run_id", "listing_pos",
                     F.col("c.product_id").alias("product_id"),
                     F.col("c.product_category").alias("product_category"),
@@ -423,3 +429,20 @@ def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
          for c in ["n_pages", "n_failed", "n_detail_rows", "n_products"]]
     return out.select("run_id", F.lower(F.trim("status")).alias("status"),
                       duration.alias("duration_s"), *z)
+
+
+def sale_depth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and category of its full listing: cards, cards on sale, their
+    share and mean discount, to see how hard competitors discount each category."""
+    index = _page_index(spark, data_dir)
+    listing = listing_pages(index, run_seeds(spark, data_dir))
+    cards = listing.select("run_id", F.explode("page.cards").alias("c"))
+    sale = price_number(F.col("c.price_sale"))
+    regular = price_number(F.col("c.price_regular"))
+    on_sale = sale.isNotNull() & regular.isNotNull()
+    discount = F.when(on_sale, F.lit(1.0) - sale / regular)
+    return cards.groupBy("run_id", F.col("c.product_category").alias("product_category")).agg(
+        F.count(F.lit(1)).alias("n_cards"),
+        F.count_if(on_sale).alias("n_on_sale"),
+        (F.count_if(on_sale) / F.count(F.lit(1))).alias("share_on_sale"),
+        F.avg(discount).alias("mean_discount"))

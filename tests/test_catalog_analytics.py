@@ -35,6 +35,7 @@ CASES = [
     (A.latest_catalog, A.LATEST_CATALOG_SQL),
     (A.price_changes, A.PRICE_CHANGES_SQL),
     (A.assortment_changes, A.ASSORTMENT_CHANGES_SQL),
+    (A.fit_share_by_category, A.FIT_SHARE_BY_CATEGORY_SQL),
     (C.key_identity_check, C.KEY_IDENTITY_CHECK_SQL),
     (C.duplicate_appends, C.DUPLICATE_APPENDS_SQL),
     (C.composition_sum_check, C.COMPOSITION_SUM_CHECK_SQL),

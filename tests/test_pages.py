@@ -118,3 +118,11 @@ def test_graphs(spark, crawl_dir):
                      P.PREFIX + "0123456002.html": (2, True),
                      P.PREFIX + "0999999001.html": (2, True),
                      P.PREFIX + "0123456003.html": (3, False)}
+
+
+def test_sale_depth(spark, crawl_dir):
+    got = {r.product_category: (r.n_cards, r.n_on_sale, r.share_on_sale, r.mean_discount)
+           for r in C.sale_depth_by_category(spark, crawl_dir).collect()}
+    assert got["men_jeans_slim"] == (2, 0, 0.0, None)
+    n, k, share, disc = got["men_jeans_loose"]
+    assert (n, k, share) == (1, 1, 1.0) and abs(disc - (1 - 14.99 / 1019.99)) < 1e-12
