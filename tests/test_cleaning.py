@@ -6,9 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from seamline.functions import composition as comp
 from seamline.plans import cleaning as CL
 
 from tests.compare import assert_same
