@@ -126,3 +126,36 @@ def test_sale_depth(spark, crawl_dir):
     assert got["men_jeans_slim"] == (2, 0, 0.0, None)
     n, k, share, disc = got["men_jeans_loose"]
     assert (n, k, share) == (1, 1, 1.0) and abs(disc - (1 - 14.99 / 1019.99)) < 1e-12
+
+
+def test_html_select_and_variants(spark, crawl_dir):
+    links = {(r.page_id, r.pos): r.value for r in C.html_select(spark, crawl_dir).collect()}
+    assert links[(2, 0)] == "Slim & Jeans" and links[(2, 2)] == "Loose Jeans"
+    assert all(v != "fake" for v in links.values())
+    hrefs = C.html_select(spark, crawl_dir, "a", "filter-option", "href").filter("page_id = 4")
+    assert hrefs.count() == 3
+    sw = sorted((r.variant_pos, r.product_id, r.color_name)
+                for r in C.color_variants(spark, crawl_dir).filter("page_id = 4").collect())
+    assert sw == [(0, "0123456001", "Denim blue/Worn-in"), (1, "0123456002", "Black"),
+                  (2, "0123456003", "Gray")]
+
+
+def test_listing_detail_price_gap(spark, crawl_dir):
+    got = {r.product_id: (r.listing_price, r.page_price, r.differs)
+           for r in C.listing_detail_price_gap(spark, crawl_dir).collect()}
+    assert got == {"0123456001": (24.99, 24.99, False),
+                   "0999999001": (1019.99, 24.99, True)}
+
+
+def test_run_etl_appends_cleaned_rows(spark, crawl_dir, tmp_path):
+    from seamline.plans import loads
+    from seamline.plans.cleaning import clean_catalog
+    from seamline.sources import catalog_table as ct
+    root = str(tmp_path / "catalog")
+    first = loads.run_etl(spark, crawl_dir, table_root=root)
+    want = clean_catalog(C.collect_details(spark, crawl_dir))
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted(
+        map(tuple, want.collect()), key=repr)
+    assert first.count() == 2
+    loads.run_etl(spark, crawl_dir, table_root=root)
+    assert ct.read_catalog(spark, root).count() == 2 * first.count()
