@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType
 from seamline.functions import minhash as MH
 from seamline.session import checkpoint_dir
 from seamline.sources.pages import is_ok, parse_pages
-from seamline.sources.tables import crawl_pages
+from seamline.sources.tables import crawl_pages, spread
 
 BANDS = 24
 ROWS = 8
@@ -60,7 +60,7 @@ def near_duplicate_pages(spark: SparkSession, data_dir: str,
     with their exact shingle Jaccard similarity (at least ``threshold``)."""
     pages = (crawl_pages(spark, data_dir).filter(is_ok())
              .filter(F.col("url").contains("/productpage.")))
-    parsed = parse_pages(pages, ["page_id"], with_text=True)
+    parsed = parse_pages(spread(pages), ["page_id"], with_text=True)
     sets = (parsed.select("page_id", shingle_hashes(F.col("page.visible_text")).alias("h"))
             .filter(F.size("h") > 0))
     checkpoint_dir(spark)

@@ -2,9 +2,11 @@
 HTML pass.
 
 The HTML pass is the one place Python runs on executors. It is a
-``mapInArrow`` over Arrow batches of ``(keys..., html)``: every page is parsed
-once, all selectors are evaluated in that parse, and ``html`` is replaced by a
-compact ``page`` struct before any shuffle.
+``mapInArrow`` over Arrow batches of ``(keys..., html)``, run in the scan's
+own tasks: every page is parsed once, all selectors are evaluated in that
+parse, and ``html`` is replaced by a compact ``page`` struct before any
+shuffle, so page bodies never cross the network. Parallelism comes from the
+file splits of the pages table.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from seamline.functions import html as H
 from seamline.operators.dedup import keep_last
 from seamline.schemas import PARSED_PAGE
-from seamline.sources.tables import spread
 
 # The HTML helper only needs the standard library and pyarrow; shipping it by
 # value lets executors run it without installing this package.
@@ -42,7 +43,7 @@ def parse_pages(pages: DataFrame, keep: list[str], with_text: bool = False) -> D
     def run(batches):
         return H.page_batches(batches, keep, with_text)
 
-    return spread(pages.select(*keep, "html")).mapInArrow(run, schema)
+    return pages.select(*keep, "html").mapInArrow(run, schema)
 
 
 def select_elements(pages: DataFrame, tag: str, cls: str | None,
@@ -54,7 +55,7 @@ def select_elements(pages: DataFrame, tag: str, cls: str | None,
     def run(batches):
         return H.select_batches(batches, tag, cls, attr)
 
-    return spread(pages.select("page_id", "html")).mapInArrow(run, schema)
+    return pages.select("page_id", "html").mapInArrow(run, schema)
 
 
 def latest_parsed(pages: DataFrame, with_text: bool = False) -> DataFrame:
