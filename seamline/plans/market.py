@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from seamline.operators.dedup import distinct_projection
 from seamline.sources.tables import catalog_history
@@ -249,3 +250,49 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("product_id", "scrapy_datetime", "product_category", "fit",
                       "product_price", "group_median",
                       (price / F.col("group_median")).alias("ratio"))
+
+
+PRICE_INDEX_BY_CATEGORY_SQL = _DISTINCT + """
+, p AS (SELECT product_category, product_id, date_trunc('month', scrapy_datetime) AS m,
+               avg(product_price) AS price
+        FROM d WHERE product_price > 0 GROUP BY 1, 2, 3),
+  r AS (SELECT c.product_category, c.m, count(*) AS n_matched,
+               exp(avg(ln(c.price / q.price))) AS ratio
+        FROM p c JOIN p q ON q.product_id = c.product_id
+          AND q.product_category IS NOT DISTINCT FROM c.product_category
+          AND q.m = c.m - INTERVAL 1 MONTH
+        GROUP BY 1, 2)
+SELECT strftime(m, '%Y-%m') AS month, product_category, n_matched, ratio,
+       100 * exp(sum(ln(ratio)) OVER (PARTITION BY product_category ORDER BY m
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+         AS price_index
+FROM r
+"""
+
+
+def price_index_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chained month-over-month price index per category from matched articles.
+
+    An article's monthly price is its mean price in the month; each month's
+    ratio is the geometric mean of the price ratios of the articles listed in
+    that month and the month before, so range changes do not move the index.
+    The index chains the ratios (100 = the month before the first match). The
+    window runs per category over its months only.
+    """
+    cols = ["product_category", "product_id", "scrapy_datetime", "product_price"]
+    d = history(spark, data_dir, cols).filter(F.col("product_price") > 0)
+    p = (d.groupBy("product_category", "product_id",
+                   F.trunc("scrapy_datetime", "month").alias("m"))
+         .agg(F.avg("product_price").alias("price")))
+    q = p.select(F.col("product_category").alias("q_cat"), F.col("product_id").alias("q_id"),
+                 F.add_months("m", 1).alias("q_next"), F.col("price").alias("q_price"))
+    j = p.join(q, (p["product_id"] == q["q_id"]) & p["product_category"].eqNullSafe(q["q_cat"])
+               & (p["m"] == q["q_next"]))
+    r = j.groupBy("product_category", "m").agg(
+        F.count(F.lit(1)).alias("n_matched"),
+        F.exp(F.avg(F.ln(F.col("price") / F.col("q_price")))).alias("ratio"))
+    w = (Window.partitionBy("product_category").orderBy("m")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return r.select(F.date_format("m", "yyyy-MM").alias("month"), "product_category",
+                    "n_matched", "ratio",
+                    (F.lit(100.0) * F.exp(F.sum(F.ln("ratio")).over(w))).alias("price_index"))

@@ -23,6 +23,7 @@ CASES = [
     (M.monthly_median_price, M.MONTHLY_MEDIAN_PRICE_SQL),
     (M.median_price_rollup, M.MEDIAN_PRICE_ROLLUP_SQL),
     (M.price_outliers, M.PRICE_OUTLIERS_SQL),
+    (M.price_index_by_category, M.PRICE_INDEX_BY_CATEGORY_SQL),
     (A.assortment, A.ASSORTMENT_SQL),
     (A.material_requirements, A.MATERIAL_REQUIREMENTS_SQL),
     (A.material_by_fit, A.MATERIAL_BY_FIT_SQL),
