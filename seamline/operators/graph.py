@@ -29,14 +29,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         F.col("a").isNotNull() & F.col("b").isNotNull())
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     e = e.checkpoint(eager=True)
-    labels = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")) \
-              .withColumnRenamed("a", "node").checkpoint(eager=True)
+    labels = (e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
+              .withColumnRenamed("a", "node").checkpoint(eager=True))
     for _ in range(max_rounds):
         via_edges = (e.join(labels.withColumnRenamed("node", "a"), "a")
                      .groupBy("b").agg(F.min("label").alias("cand"))
                      .withColumnRenamed("b", "node"))
         step = labels.join(via_edges, "node", "left").select(
             "node", "label", F.least("label", F.coalesce("cand", "label")).alias("new"))
+        step = step.checkpoint(eager=True)
         parents = step.select(F.col("node").alias("p"), F.col("new").alias("p_label"))
         jumped = (step.join(parents, step["new"] == parents["p"], "left")
                   .select("node", "label",
