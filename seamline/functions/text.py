@@ -76,7 +76,9 @@ def parse_stamp(c: Column | str) -> Column:
     c = col_(c)
     spans = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
     part = [F.substring(c, start, n).cast("int") for start, n in spans]
-    return F.when(c.rlike(_STAMP_SHAPE),
+    # make_timestamp_ntz rolls a second of 60 over to the next minute; the
+    # format allows 00-59 only
+    return F.when(c.rlike(_STAMP_SHAPE) & (part[5] < 60),
                   F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4],
                                            part[5]))
 
@@ -89,11 +91,11 @@ def is_digits(c: Column | str) -> Column:
 
 
 def split_code(c: Column | str) -> tuple[Column, Column]:
-    """Article code to (style, colour): all but the last 3 characters, and the last 3."""
+    """Article code to (style, colour): all but the last 3 characters, and the
+    last 3 (a code of 3 characters or fewer has an empty style)."""
     c = col_(c)
-    n = F.char_length(c)
-    style = F.when(n >= 3, F.substring(c, F.lit(1), n - 3))
-    return style, F.when(n >= 3, F.right(c, F.lit(3)))
+    style = F.substring(c, F.lit(1), F.greatest(F.char_length(c) - 3, F.lit(0)))
+    return style, F.right(c, F.lit(3))
 
 
 def product_url(prefix: str, code: Column | str, suffix: str = ".html") -> Column:
