@@ -2,9 +2,9 @@
 
 Visible page text is tokenised and shingled with built-in expressions and
 each shingle hashed to 64 bits. A vectorised pandas UDF turns each page's
-hash set into a MinHash signature; the signature is cut into bands, and pages
-sharing a band are candidate pairs (an equi-join on the band hash, never a
-cross join). Candidates are scored with their exact Jaccard similarity over
+hash set into a MinHash signature; pages with identical signatures are grouped,
+one signature per group is cut into bands, and groups sharing a band give
+candidate pairs (an equi-join on the band hash, never a cross join). Candidates are scored with their exact Jaccard similarity over
 the hash sets, so every reported value is exact; with 24 bands of 8 rows a
 pair at similarity 0.95 is missed with probability below 1e-11.
 """
@@ -50,6 +50,33 @@ def shingle_hashes(text: F.Column, k: int = 3) -> F.Column:
     return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """Distinct ``(page_a, page_b)`` pairs, page_a < page_b, that share a band.
+
+    Pages with the same whole signature are grouped first and only one
+    signature per group enters the band join, so a page fetched many times
+    does not multiply the band matches; pairs are then expanded to the pages
+    of the matched groups, and pages of one group pair with each other."""
+    members = sets.select("page_id", F.xxhash64("sig").alias("sig_key"))
+    reps = members.groupBy("sig_key").agg(F.min("page_id").alias("rep_id"))
+    rep_sigs = (sets.join(reps, sets["page_id"] == reps["rep_id"])
+                .select("sig_key", "sig"))
+    bands = rep_sigs.select("sig_key", F.posexplode(F.array(*[
+        F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)) for b in range(BANDS)]))
+        .alias("band", "bucket"))
+    left = bands.select(F.col("sig_key").alias("ka"), "band", "bucket")
+    right = bands.select(F.col("sig_key").alias("kb"), "band", "bucket")
+    group_pairs = (left.join(right, ["band", "bucket"]).filter(F.col("ka") < F.col("kb"))
+                   .select("ka", "kb").distinct())
+    ma = members.select(F.col("page_id").alias("pa"), F.col("sig_key").alias("ka"))
+    mb = members.select(F.col("page_id").alias("pb"), F.col("sig_key").alias("kb"))
+    across = group_pairs.join(ma, "ka").join(mb, "kb").select(
+        F.least("pa", "pb").alias("page_a"), F.greatest("pa", "pb").alias("page_b"))
+    within = (ma.join(mb, ma["ka"] == mb["kb"]).filter(F.col("pa") < F.col("pb"))
+              .select(F.col("pa").alias("page_a"), F.col("pb").alias("page_b")))
+    return across.unionByName(within).distinct()
+
+
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
@@ -65,13 +92,7 @@ def near_duplicate_pages(spark: SparkSession, data_dir: str,
             .filter(F.size("h") > 0))
     checkpoint_dir(spark)
     sets = sets.withColumn("sig", minhash_signature(F.col("h"))).checkpoint(eager=True)
-    bands = sets.select("page_id", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)) for b in range(BANDS)]))
-        .alias("band", "bucket"))
-    left = bands.select(F.col("page_id").alias("page_a"), "band", "bucket")
-    right = bands.select(F.col("page_id").alias("page_b"), "band", "bucket")
-    cand = (left.join(right, ["band", "bucket"]).filter(F.col("page_a") < F.col("page_b"))
-            .select("page_a", "page_b").distinct())
+    cand = candidate_pairs(sets)
     ha = sets.select(F.col("page_id").alias("page_a"), F.col("h").alias("ha"))
     hb = sets.select(F.col("page_id").alias("page_b"), F.col("h").alias("hb"))
     scored = cand.join(ha, "page_a").join(hb, "page_b").select(
