@@ -32,9 +32,30 @@ def _with_html(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_pages(spark, data_dir).filter(F.col("html").isNotNull())
 
 
-def _parsed_all(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
-    """Every stored page (any status, non-null html), parsed once."""
-    return parse_pages(_with_html(spark, data_dir), keep)
+# A class attribute value holding a character reference, quoted or not; such a
+# page could match a class without containing the class name literally.
+_ENCODED_CLASS = r"(?i)class\s*=\s*(\"[^\"]*&|'[^']*&|[^\s>\"']*&)"
+
+
+def might_hold(html: Column, markers: list[str]) -> Column:
+    """False only for pages that cannot hold an element with any of the
+    ``markers`` classes: the class text is absent and no class attribute uses
+    character references. A plain substring scan in the JVM, so pages that
+    cannot match skip the Python parse."""
+    cond = html.rlike(_ENCODED_CLASS)
+    for m in markers:
+        cond = cond | html.contains(m)
+    return cond
+
+
+def _parsed_all(spark: SparkSession, data_dir: str, keep: list[str],
+                markers: list[str] | None = None) -> DataFrame:
+    """Every stored page (any status, non-null html), parsed once; with
+    ``markers``, only pages that might hold one of those classes."""
+    pages = _with_html(spark, data_dir)
+    if markers:
+        pages = pages.filter(might_hold(F.col("html"), markers))
+    return parse_pages(pages, keep)
 
 
 # ---------------------------------------------------------------- page lookup
@@ -78,7 +99,7 @@ def html_select(spark: SparkSession, data_dir: str, tag: str = "a", cls: str | N
 
 def listing_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item total a landing page announces, and the full-listing URL."""
-    p = _parsed_all(spark, data_dir, ["page_id", "url"])
+    p = _parsed_all(spark, data_dir, ["page_id", "url"], ["load-more-heading"])
     p = p.filter(F.col("page.has_total_heading"))
     total_text = F.col("page.total_text")
     return p.select("page_id", "url", total_text.alias("total_text"),
@@ -92,7 +113,8 @@ def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     Codes, categories, names and regular prices are four separate lists; row n
     pairs their n-th items and short lists give null, so a card without a price
     shifts every later price up one row (the legacy behaviour)."""
-    p = _parsed_all(spark, data_dir, ["page_id"]).filter(F.col("page.has_listing"))
+    p = _parsed_all(spark, data_dir, ["page_id"], ["products-listing small"]).filter(
+        F.col("page.has_listing"))
     cards = F.col("page.cards")
     z = F.arrays_zip(
         F.transform(cards, lambda c: c["product_id"]).alias("product_id"),
@@ -107,7 +129,7 @@ def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first link inside each card image container, as written."""
-    p = _parsed_all(spark, data_dir, ["page_id"])
+    p = _parsed_all(spark, data_dir, ["page_id"], ["image-container"])
     return p.select("page_id", F.posexplode("page.image_links").alias("pos", "href"))
 
 
@@ -120,7 +142,8 @@ def swatches_of(parsed: DataFrame, keep: list[str]) -> DataFrame:
 
 def color_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour swatches of each product page: article code and colour name."""
-    return swatches_of(_parsed_all(spark, data_dir, ["page_id", "url"]), ["page_id", "url"])
+    parsed = _parsed_all(spark, data_dir, ["page_id", "url"], ["filter-option miniature"])
+    return swatches_of(parsed, ["page_id", "url"])
 
 
 def product_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +160,7 @@ def header_columns(parsed: DataFrame) -> DataFrame:
 
 def description_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description blocks of each page: a label and its value lines."""
-    p = _parsed_all(spark, data_dir, ["page_id"])
+    p = _parsed_all(spark, data_dir, ["page_id"], ["pdp-description-list-item"])
     return blocks_of(p)
 
 
@@ -174,7 +197,7 @@ def attribute_rows(blocks: Column) -> Column:
 
 def page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the six template attributes per product page."""
-    p = _parsed_all(spark, data_dir, ["page_id"])
+    p = _parsed_all(spark, data_dir, ["page_id"], ["pdp-description-list-item"])
     e = p.select("page_id", F.explode(attribute_rows(F.col("page.blocks"))).alias("r"))
     return e.select("page_id", "r.*")
 
@@ -306,7 +329,8 @@ def collect_details(spark: SparkSession, data_dir: str,
 
 def sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing cards showing a sale price next to the regular one."""
-    p = _parsed_all(spark, data_dir, ["page_id"]).filter(F.col("page.has_listing"))
+    p = _parsed_all(spark, data_dir, ["page_id"], ["products-listing small"]).filter(
+        F.col("page.has_listing"))
     e = p.select("page_id", F.posexplode("page.cards").alias("listing_pos", "c"))
     e = e.filter(F.col("c.price_sale").isNotNull() & F.col("c.has_regular"))
     sale = price_number(F.col("c.price_sale"))
@@ -359,7 +383,8 @@ def invalid_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_variant_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swatches whose own page the same run never stored successfully."""
     pages = crawl_pages(spark, data_dir)
-    parsed = parse_pages(pages.filter(is_ok()), ["page_id", "run_id"])
+    candidates = pages.filter(is_ok() & might_hold(F.col("html"), ["filter-option miniature"]))
+    parsed = parse_pages(candidates, ["page_id", "run_id"])
     sw = swatches_of(parsed, ["page_id", "run_id"]).filter(F.col("product_id").isNotNull())
     sw = sw.withColumn("url", T.product_url(PRODUCT_PREFIX, "product_id"))
     stored = pages.filter(is_ok()).select("run_id", "url")
@@ -370,7 +395,8 @@ def missing_variant_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing pages whose card fields would be mispaired by position."""
-    p = _parsed_all(spark, data_dir, ["page_id"]).filter(F.col("page.has_listing"))
+    p = _parsed_all(spark, data_dir, ["page_id"], ["products-listing small"]).filter(
+        F.col("page.has_listing"))
     n_cards = F.size("page.cards").cast("long")
     n_names = F.size("page.link_texts").cast("long")
     n_prices = F.size("page.regular_prices").cast("long")

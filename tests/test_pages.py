@@ -159,3 +159,20 @@ def test_run_etl_appends_cleaned_rows(spark, crawl_dir, tmp_path):
     assert first.count() == 2
     loads.run_etl(spark, crawl_dir, table_root=root)
     assert ct.read_catalog(spark, root).count() == 2 * first.count()
+
+
+def test_prefilter_keeps_pages_with_encoded_classes(spark, tmp_path):
+    import datetime as dt
+    import os
+    from seamline.schemas import CRAWL_PAGES
+    # made-up pages: the class name is written with a character reference
+    rows = [(1, 1, "u1", "landing", 200, dt.datetime(2024, 1, 1),
+             '<h2 class="load&#45;more-heading" data-total="5">x</h2>'),
+            (2, 1, "u2", "landing", 200, dt.datetime(2024, 1, 1),
+             '<h2 class="other">load-more-heading</h2>'),
+            (3, 1, "u3", "product", 200, dt.datetime(2024, 1, 1), "<p>nothing here</p>")]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, CRAWL_PAGES).write.parquet(
+        os.path.join(folder, "crawl_pages.parquet"))
+    got = [(r.page_id, r.total) for r in C.listing_total(spark, folder).collect()]
+    assert got == [(1, 5)]
