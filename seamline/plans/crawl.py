@@ -93,7 +93,10 @@ def html_select(spark: SparkSession, data_dir: str, tag: str = "a", cls: str | N
                 attr: str | None = None) -> DataFrame:
     """Per page, the elements matching ``tag`` and ``cls`` in document order,
     yielding attribute ``attr`` or, when it is None, their text."""
-    sel = select_elements(_with_html(spark, data_dir), tag, cls, attr)
+    pages = _with_html(spark, data_dir)
+    if cls:
+        pages = pages.filter(might_hold(F.col("html"), [cls]))
+    sel = select_elements(pages, tag, cls, attr)
     return sel.select("page_id", F.posexplode("values").alias("pos", "value"))
 
 
