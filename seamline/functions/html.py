@@ -132,10 +132,12 @@ def matches(el: Element, tag: str, cls: str | None) -> bool:
 
 
 def select(root: Element, tag: str, cls: str | None) -> list[Element]:
+    """All matching elements under ``root`` in document order."""
     return [el for el in iter_elements(root) if matches(el, tag, cls)]
 
 
 def first(root: Element, tag: str, cls: str | None) -> Element | None:
+    """The first matching element under ``root``, or None."""
     for el in iter_elements(root):
         if matches(el, tag, cls):
             return el
@@ -155,6 +157,7 @@ def select_values(html: str | None, tag: str, cls: str | None, attr: str | None)
 
 
 def split_lines(text: str) -> list[str]:
+    """Lines of ``text`` without the empty ones (lines of spaces stay)."""
     return [line for line in text.split("\n") if line != ""]
 
 

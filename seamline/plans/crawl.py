@@ -156,6 +156,7 @@ def product_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_columns(parsed: DataFrame) -> DataFrame:
+    """``(page_id, name, price_text, price)`` of parsed pages."""
     return parsed.select("page_id", F.col("page.headline").alias("name"),
                          F.col("page.price_text").alias("price_text"),
                          T.extract_price(F.col("page.price_text")).alias("price"))
@@ -168,6 +169,7 @@ def description_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocks_of(parsed: DataFrame) -> DataFrame:
+    """``(page_id, block_pos, label, values)`` rows of parsed pages."""
     e = parsed.select("page_id", F.posexplode("page.blocks").alias("block_pos", "b"))
     return e.select("page_id", "block_pos", F.col("b.label").alias("label"),
                     F.col("b.values").alias("values"))
@@ -212,6 +214,7 @@ def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_labels(blocks: DataFrame) -> DataFrame:
+    """Per label outside the template: blocks, pages and blocks without values."""
     b = blocks.filter(F.col("label").isNotNull() & ~F.col("label").isin(TEMPLATE_LABELS))
     return b.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_blocks"),

@@ -78,6 +78,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
+    """Exact Jaccard similarity of two arrays of distinct values."""
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 

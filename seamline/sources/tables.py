@@ -10,6 +10,7 @@ from seamline.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -23,22 +24,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def crawl_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per crawl run."""
     return read_table(spark, data_dir, "crawl_runs")
 
 
 def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages of every fetch."""
     return read_table(spark, data_dir, "crawl_pages")
 
 
 def detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw detail rows exported by crawl runs."""
     return read_table(spark, data_dir, "detail_rows")
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned snapshots appended by earlier loads."""
     return read_table(spark, data_dir, "catalog_history")
 
 
 def snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of exported snapshot CSV files."""
     return read_table(spark, data_dir, "snapshot_csv")
 
 
