@@ -150,10 +150,12 @@ def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Null and empty texts are too short; rows are judged one by one, so repeated rows
     share their fate; an empty table stays empty."""
-    counts, voted = free_name(docs, "counts"), free_name(docs, "votes")
+    counts, voted, kept = (free_name(docs, n) for n in ("counts", "votes", "kept"))
     judged = text_counts(docs, text_col, counts).withColumn(voted, votes(counts))
     probability = quality(judged, voted)
-    return judged.filter(~base_failed(counts) & (probability >= KEEP_FROM)).drop(counts, voted)
+    # A plain filter would be pushed below the counts and repeat them for every mention.
+    verdict = F.when(~base_failed(counts) & (probability >= KEEP_FROM), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return judged.withColumn(kept, F.explode(verdict)).drop(counts, voted, kept)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
