@@ -50,7 +50,6 @@ def text_counts(df: DataFrame, text_col: str, into: str) -> DataFrame:
         return free_name(df, f"{into}_{base}")
 
     text, words, windows, ranked, places = map(name, ("text", "words", "windows", "ranked", "places"))
-    spaces = rf"regexp_count({text}, '{_WORD_SPLIT}')".replace("\\", "\\\\")
     steps = {
         text: F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")),
         words: F.filter(F.split(text, f"{_WORD_SPLIT}+"), lambda w: w != ""),
@@ -64,13 +63,13 @@ def text_counts(df: DataFrame, text_col: str, into: str) -> DataFrame:
         f"slice(transform({windows}, (h, i) -> xxhash64(h, {following})), 1, greatest(size({words}) - {WINDOW - 1}, 0))"))
     df = df.withColumn(ranked, F.expr(
         f"CASE WHEN size(array_distinct({windows})) < size({windows}) "
-        f"THEN array_sort(transform({windows}, (h, i) -> struct(h, i))) END"))
+        f"THEN sort_array(transform({windows}, (h, i) -> struct(h, i))) END"))
     df = df.withColumn(places, F.expr(
-        f"array_sort(transform(filter({ranked}, (x, k) -> x.h <=> get({ranked}, k - 1).h OR x.h <=> get({ranked}, k + 1).h), x -> x.i))"))
+        f"sort_array(transform(filter({ranked}, (x, k) -> x.h <=> get({ranked}, k - 1).h OR x.h <=> get({ranked}, k + 1).h), x -> x.i))"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(F.translate(line, "\t\r\x0b\x0c", "    ")) != "")
     counts = F.struct(
         F.size(words).cast("long").alias("n_words"),
-        (F.length(text) - F.expr(spaces)).cast("long").alias("word_chars"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
@@ -150,12 +149,11 @@ def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Null and empty texts are too short; rows are judged one by one, so repeated rows
     share their fate; an empty table stays empty."""
-    counts, voted, kept = (free_name(docs, n) for n in ("counts", "votes", "kept"))
-    judged = text_counts(docs, text_col, counts).withColumn(voted, votes(counts))
-    probability = quality(judged, voted)
-    # A plain filter would be pushed below the counts and repeat them for every mention.
-    verdict = F.when(~base_failed(counts) & (probability >= KEEP_FROM), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
-    return judged.withColumn(kept, F.explode(verdict)).drop(counts, voted, kept)
+    counts, voted, failed = (free_name(docs, n) for n in ("counts", "votes", "failed"))
+    judged = text_counts(docs, text_col, counts).withColumn(voted, votes(counts)).withColumn(failed, base_failed(counts))
+    # Written with its votes, as every text would else be counted once to fit the rules and again to apply them.
+    judged = stored(judged.drop(counts), "voted-texts")
+    return judged.filter(~F.col(failed) & (quality(judged, voted) >= KEEP_FROM)).drop(voted, failed)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
