@@ -74,6 +74,11 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>`` whatever it holds; -1 asks for more text."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 

@@ -109,11 +109,6 @@ def listing_url(base: Column | str, total: Column | str) -> Column:
     return F.concat(col_(base), F.lit("?page-size="), col_(total))
 
 
-def split_lines(c: Column | str) -> Column:
-    """Split on newline and drop empty strings (blank lines of spaces stay)."""
-    return F.array_remove(F.split(col_(c), "\n"), "")
-
-
 def contains_any(c: Column | str, markers: list[str]) -> Column:
     """True when the text contains any marker (case-sensitive); false for null."""
     c = col_(c)

@@ -1,4 +1,4 @@
-"""Keep one row per key, chosen by an order, without a per-key sort.
+"""Keep one row per key, chosen by an order, combined before the shuffle.
 
 ``keep_last`` is a hash-partitioned aggregation of ``max(struct(order...,
 payload...))``. Unlike a ``row_number`` window it runs a partial aggregate in
@@ -30,33 +30,3 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     best = F.max(F.struct(*order_cols, *[F.col(c) for c in payload])).alias("__best")
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col("__best")[c].alias(c) for c in payload])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row duplicates removed (nulls equal); partial aggregation map-side."""
-    return df.distinct()
-
-
-def row_fingerprint(df: DataFrame) -> list[Column]:
-    """A 96-bit fingerprint of each whole row (64-bit xxhash and 32-bit murmur3
-    over a null bitmask and every column; -0.0 and 0.0 hash alike)."""
-    mask = F.lit(0).cast("long")
-    values = []
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        mask = mask + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-        if field.dataType.typeName() in ("double", "float"):
-            c = c + F.lit(0.0)
-        values.append(c)
-    return [F.xxhash64(mask, *values).alias("__fp64"), F.hash(mask, *values).alias("__fp32")]
-
-
-def distinct_projection(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``cols`` of the distinct whole rows of ``df``, repeats of a row counted once.
-
-    Rows are told apart by a 96-bit fingerprint of all their columns, so the
-    shuffle carries only the fingerprint and ``cols`` instead of every column;
-    two different rows share a fingerprint with probability about n^2 / 2^97."""
-    cols = list(cols)
-    fp = row_fingerprint(df)
-    return df.select(*fp, *cols).distinct().select(*cols)

@@ -9,14 +9,15 @@ short and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its
     connected component (undirected).
 
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = e.checkpoint(eager=True)
     labels = (e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
               .withColumnRenamed("a", "node").checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         via_edges = (e.join(labels.withColumnRenamed("node", "a"), "a")
                      .groupBy("b").agg(F.min("label").alias("cand"))
                      .withColumnRenamed("b", "node"))
@@ -46,14 +47,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         changed = jumped.filter(F.col("new") != F.col("label")).count()
         labels = jumped.select("node", F.col("new").alias("label"))
         if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
-def bfs_depth(starts: DataFrame, edges: DataFrame, keys: list[str], node: str = "url",
-              max_depth: int = 64) -> DataFrame:
+def bfs_depth(starts: DataFrame, edges: DataFrame, keys: list[str], node: str = "url") -> DataFrame:
     """Fewest hops from the start nodes, per group of ``keys``.
 
     ``starts`` holds ``keys + [node]`` at depth 0; ``edges`` holds ``keys``,
@@ -65,7 +62,7 @@ def bfs_depth(starts: DataFrame, edges: DataFrame, keys: list[str], node: str =
     frontier = starts.select(*keys, node).distinct().withColumn("depth", F.lit(0))
     frontier = frontier.checkpoint(eager=True)
     visited = frontier
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         nxt = (frontier.join(e, keys + [node]).select(*keys, F.col("dst").alias(node))
                .distinct().join(visited.select(*keys, node), keys + [node], "left_anti")
                .withColumn("depth", F.lit(depth))).checkpoint(eager=True)
@@ -73,4 +70,3 @@ def bfs_depth(starts: DataFrame, edges: DataFrame, keys: list[str], node: str =
             return visited
         visited = visited.unionByName(nxt).checkpoint(eager=True)
         frontier = nxt
-    raise RuntimeError("breadth-first search exceeded max_depth")

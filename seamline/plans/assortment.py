@@ -210,7 +210,7 @@ def latest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     ``row_number() = 1`` is planned as a window group limit, which also runs
     before the shuffle, so each map task sends at most one row per article.
     """
-    d = history(spark, data_dir)
+    d = catalog_history(spark, data_dir)
     rest = [c for c in CATALOG_COLUMNS
             if c not in ("product_id", "scrapy_datetime", "product_price", "color_name")]
     w = Window.partitionBy("product_id").orderBy(

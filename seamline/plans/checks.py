@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.sources.tables import read_table
+from seamline.sources.tables import read_table, table_path
 
 KEY_IDENTITY_CHECK_SQL = """
 SELECT scrapy_datetime, count(*) AS n_rows,
@@ -90,11 +90,11 @@ UNION ALL SELECT 'snapshot_csv', count(*), 3 FROM snapshot_csv
 
 def table_shape(spark: SparkSession, data_dir: str,
                 tables: list[str] | None = None) -> DataFrame:
-    """Row and column counts of each input table (row counts come from parquet
-    metadata, no data is read)."""
+    """Row and column counts of each input table as its files have them, columns that
+    no job reads included (both come from parquet metadata, no data is read)."""
     parts = []
     for name in tables or SHAPE_TABLES:
-        t = read_table(spark, data_dir, name)
+        t = spark.read.parquet(table_path(data_dir, name))
         parts.append(t.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows",
             F.lit(len(t.columns)).cast("int").alias("n_columns")))

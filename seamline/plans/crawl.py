@@ -334,7 +334,8 @@ def collect_details(spark: SparkSession, data_dir: str,
 # ----------------------------------------------------------- diagnostics
 
 def sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing cards showing a sale price next to the regular one."""
+    """Listing cards showing a sale price next to the regular one; the discount on a
+    regular price of zero is null."""
     p = _parsed_all(spark, data_dir, ["page_id"], ["products-listing small"]).filter(
         F.col("page.has_listing"))
     e = p.select("page_id", F.posexplode("page.cards").alias("listing_pos", "c"))
@@ -343,7 +344,7 @@ def sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     regular = price_number(F.col("c.price_regular"))
     return e.select("page_id", "listing_pos", F.col("c.product_id").alias("product_id"),
                     sale.alias("sale_price"), regular.alias("regular_price"),
-                    (F.lit(1.0) - sale / regular).alias("discount"))
+                    (F.lit(1.0) - F.try_divide(sale, regular)).alias("discount"))
 
 
 def price_number(c: Column) -> Column:
@@ -472,7 +473,7 @@ def sale_depth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = price_number(F.col("c.price_sale"))
     regular = price_number(F.col("c.price_regular"))
     on_sale = sale.isNotNull() & regular.isNotNull()
-    discount = F.when(on_sale, F.lit(1.0) - sale / regular)
+    discount = F.when(on_sale, F.lit(1.0) - F.try_divide(sale, regular))
     return cards.groupBy("run_id", F.col("c.product_category").alias("product_category")).agg(
         F.count(F.lit(1)).alias("n_cards"),
         F.count_if(on_sale).alias("n_on_sale"),

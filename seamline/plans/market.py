@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from seamline.operators.dedup import distinct_projection
 from seamline.sources.tables import catalog_history
 
+# Rows of the history that agree in these columns are copies of one row.
+ROW_IDENTITY = ["product_id", "style_id", "color_id", "product_name", "color_name", "fit",
+                "product_price", "scrapy_datetime"]
+
 _DISTINCT = "WITH d AS (SELECT DISTINCT * FROM catalog_history)\n"
 
 
@@ -25,7 +28,9 @@ def history(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -
     """The catalog history with double-appended copies counted once; with
     ``cols``, only those columns of the distinct rows (a narrower shuffle)."""
     h = catalog_history(spark, data_dir)
-    return h.distinct() if cols is None else distinct_projection(h, cols)
+    if cols is None:
+        return h.distinct()
+    return h.select(*dict.fromkeys([*ROW_IDENTITY, *cols])).distinct().select(*cols)
 
 
 MEDIAN_PRICE_SQL = _DISTINCT + """
@@ -232,7 +237,8 @@ WHERE p.product_price > 2 * m.group_median OR p.product_price < 0.5 * m.group_me
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles priced above twice or below half their group's median.
+    """Articles priced above twice or below half their group's median; the ratio
+    is null where that median is zero.
 
     Group medians are aggregated first (one row per snapshot, category and
     fit), then joined back with null-safe keys; AQE broadcasts that side only
@@ -249,7 +255,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     out = j.filter((price > 2 * F.col("group_median")) | (price < 0.5 * F.col("group_median")))
     return out.select("product_id", "scrapy_datetime", "product_category", "fit",
                       "product_price", "group_median",
-                      (price / F.col("group_median")).alias("ratio"))
+                      F.try_divide(price, "group_median").alias("ratio"))
 
 
 PRICE_INDEX_BY_CATEGORY_SQL = _DISTINCT + """

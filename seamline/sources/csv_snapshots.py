@@ -32,8 +32,10 @@ LINE_SCHEMA = ("row_index STRING, product_id BIGINT, fit STRING, sustainable STR
                "style_id BIGINT, color_id BIGINT, scrapy_datetime TIMESTAMP_NTZ, "
                "size_number INT, size_model STRING, cotton DOUBLE, polyester DOUBLE, "
                "elastane DOUBLE, elasterell DOUBLE, bad_record STRING")
+# Stands for an empty field while a line is parsed, so that a quoted empty text stays one.
+NULL_MARK = "\x00"
 CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record",
-               "quote": '"', "escape": '"', "nullValue": "",
+               "quote": '"', "escape": '"', "nullValue": NULL_MARK, "emptyValue": "",
                "timestampNTZFormat": STAMP_FORMAT}
 
 EXPORT_COLUMNS = ["scrapy_datetime", "row_index", "product_id", "style_id", "color_id",
@@ -43,8 +45,8 @@ LOADED_COLUMNS = ["file_name", "line_no"] + CSV_COLUMNS
 
 
 def csv_field(c: Column, dtype) -> Column:
-    """One CSV field: null is empty; text with a comma, quote or line break is
-    quoted with quotes doubled."""
+    """One CSV field: null is empty; empty text and text with a comma, quote or line
+    break is quoted with quotes doubled."""
     if isinstance(dtype, TimestampNTZType):
         text = F.date_format(c, STAMP_FORMAT)
     elif isinstance(dtype, DoubleType):
@@ -53,7 +55,7 @@ def csv_field(c: Column, dtype) -> Column:
         text = c.cast("string")
     if isinstance(dtype, StringType):
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        text = F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+        text = F.when(text.rlike('[,"\r\n]') | (text == ""), quoted).otherwise(text)
     return F.coalesce(text, F.lit(""))
 
 
@@ -136,11 +138,19 @@ def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_exported_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Exported files as ``(file_name, line_no, line)`` rows, for reloading."""
-    text = spark.read.text(out_dir).withColumn("file_name", F.input_file_name())
-    w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
-    return text.select("file_name", F.row_number().over(w).cast("int").alias("line_no"),
-                       F.col("value").alias("line"))
+    """Exported files as ``(file_name, line_no, line)`` rows, for reloading. A record
+    whose quoted text holds line breaks is one row, numbered by its first line."""
+    text = (spark.read.option("lineSep", "\n").text(out_dir)
+            .withColumn("file_name", F.input_file_name()).withColumn("at", F.monotonically_increasing_id()))
+    w = Window.partitionBy("file_name").orderBy("at")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = text.select("file_name", "value", F.row_number().over(w).cast("int").alias("n"),
+                        (F.sum(quotes).over(w) - quotes).alias("quotes_before"))
+    # A line begins a record when all quotes before it are closed.
+    begins = F.when(F.col("quotes_before") % 2 == 0, F.col("n"))
+    lines = lines.withColumn("line_no", F.max(begins).over(Window.partitionBy("file_name").orderBy("n")))
+    return lines.groupBy("file_name", "line_no").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", "value"))), lambda x: x["value"]), "\n").alias("line"))
 
 
 EXPORT_SNAPSHOT_CSV_SQL = """

@@ -46,21 +46,3 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of exported snapshot CSV files."""
     return read_table(spark, data_dir, "snapshot_csv")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core before CPU-heavy row work.
-
-    A large input arrives as many files and already has far more splits than
-    cores, and is left as it is. A scan with fewer splits than the cluster has
-    cores (a few big row groups) is redistributed round-robin so the parsing
-    that follows is not confined to a few tasks."""
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df

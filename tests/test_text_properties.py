@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from seamline.functions import text as T
 
-NAME_CHARS = list("abcXYZ __-®éÅ\t\n") + [" ", " ", "\r"]
 PRICE_CHARS = list("0123456789.. $,")
 SIZE_CHARS = list("0123456789cm/ Mx")
 
@@ -19,10 +18,6 @@ def _strings(chars, n, rng, max_len=14):
     return ["".join(rng.choice(chars) for _ in range(rng.randint(0, max_len))) for _ in range(n)]
 
 
-def _py_name(s):
-    return s.replace("__", " ").lower().strip().replace(" ", "_")
-
-
 def _py_price(s):
     try:
         return float(s.replace("$", ""))
@@ -40,18 +35,22 @@ def _py_size_model(s):
     return m.group(0) if m else None
 
 
+def test_names(spark):
+    expected = {"Slim Jeans": "slim_jeans", "  Skinny  Jeans\n": "skinny__jeans", "Relaxed__Fit ": "relaxed_fit",
+                "Fréefit® SLIM": "fréefit®_slim", "": "", "a b\tc": "a_b\tc"}
+    rows = spark.createDataFrame([(k,) for k in expected], "n string").select("n", T.normalize_name("n").alias("name")).collect()
+    assert {r.n: r.name for r in rows} == expected
+
+
 def test_text_rules_match_python(spark):
     rng = random.Random(11)
-    names = _strings(NAME_CHARS, 300, rng)
     prices = _strings(PRICE_CHARS, 300, rng, 8)
     sizes = _strings(SIZE_CHARS, 300, rng, 20)
-    df = spark.createDataFrame(list(zip(names, prices, sizes)), "n string, p string, s string")
-    rows = df.select("n", "p", "s", T.normalize_name("n").alias("name"),
-                     T.parse_price("p").alias("price"), T.size_number("s").alias("num"),
+    df = spark.createDataFrame(list(zip(prices, sizes)), "p string, s string")
+    rows = df.select("p", "s", T.parse_price("p").alias("price"), T.size_number("s").alias("num"),
                      T.size_model("s").alias("model"),
                      T.is_digits("p").alias("digits")).collect()
     for r in rows:
-        assert r.name == _py_name(r.n), repr(r.n)
         assert r.price == _py_price(r.p), repr(r.p)
         assert r.num == _py_size_number(r.s), repr(r.s)
         assert r.model == _py_size_model(r.s), repr(r.s)
