@@ -40,7 +40,7 @@ CLAUSE_PENALTY = 8
 INNER_PENALTY = 24
 # Text that runs on for more tokens than this without a mark may be cut at every such step.
 INNER_STEP = 64
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
