@@ -21,6 +21,7 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +41,20 @@ CLAUSE_PENALTY = 8
 INNER_PENALTY = 24
 # Text that runs on for more tokens than this without a mark may be cut at every such step.
 INNER_STEP = 64
-CACHED_WORDS = 1_000_000
+CACHED_PARTS = 1_000_000
+JOINED_PARTS = 256
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
-# Where letters meet other characters the tokenizer always splits, except at an apostrophe.
-_PARTS = re.compile(r"\S*'\S*|[^\W\d_]+|(?:[\d_]|[^\w\s])+")
-_UNUSUAL_SPACE = re.compile("[\x1c-\x1f]")
+# The tokenizer always splits where letters end, and where they begin unless an apostrophe
+# stands in the characters before them.
+_PARTS = re.compile(r"[^\W\d_]+|(?:[\d_]|[^\w\s'])*'(?:[\d_]|[^\w\s])*[^\W\d_]*|(?:[\d_]|[^\w\s])+")
+# White space to Python alone, and a letter whose lower case is not only letters.
+_UNUSUAL = re.compile("[\x1c-\x1f\u0130]")
 
 
 class WordTokenizer:
-    """A tokenizer that splits at white space, with the ids of known words kept."""
+    """A tokenizer that splits texts into words, with the ids of known words kept."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -59,26 +63,42 @@ class WordTokenizer:
         self.cut_penalty = np.full(self.tokenizer.get_vocab_size(), -1)
         for penalty, marks in ((CLAUSE_PENALTY, r"[,;:|)]+</w>$"), (SENTENCE_PENALTY, r"[.!?]+</w>$")):
             self.cut_penalty[[i for t, i in self.tokenizer.get_vocab().items() if re.search(marks, t)]] = penalty
-        self.words: dict[str, bytes] = {}
+        self.ends_word = np.zeros(len(self.cut_penalty), bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text, without special tokens."""
-        split = [[t] if _UNUSUAL_SPACE.search(t) else
-                 (t if unicodedata.is_normalized("NFC", t) else unicodedata.normalize("NFC", t)).split()
-                 for t in texts]
-        new = {w for ws in split for w in ws}.difference(self.words)
-        parts = {w: [w] if _UNUSUAL_SPACE.search(w) else _PARTS.findall(w) for w in new}
-        unseen = list({p for ps in parts.values() for p in ps}.difference(self.parts))
-        for part, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, np.uint32).tobytes()
-        self.words.update((w, b"".join(map(self.parts.__getitem__, ps))) for w, ps in parts.items())
-        ids = [np.frombuffer(b"".join(map(self.words.__getitem__, ws)), "<u4") for ws in split]
-        for kept in (self.words, self.parts):
-            if len(kept) > CACHED_WORDS:
-                kept.clear()
+        unusual = {i: t for i, t in enumerate(texts) if _UNUSUAL.search(t)}
+        split = [[] if i in unusual else
+                 _PARTS.findall(t if unicodedata.is_normalized("NFC", t) else unicodedata.normalize("NFC", t))
+                 for i, t in enumerate(texts)]
+        if len(self.parts) > CACHED_PARTS:
+            self.parts.clear()
+        self._learn(set(chain.from_iterable(split)).difference(self.parts))
+        ids = [np.frombuffer(b"".join(map(self.parts.__getitem__, ps)), "<u4") for ps in split]
+        for i, found in zip(unusual, self._encode(list(unusual.values()))):
+            ids[i] = found
         return ids
 
+    def _learn(self, unseen: set[str]) -> None:
+        """Keep the ids of ``unseen`` parts. Parts of letters alone are encoded many in one
+        text, where a token that ends a word ends a part."""
+        letters = [p for p in unseen if p.isalpha()]
+        alone = list(unseen.difference(letters))
+        groups = [letters[i:i + JOINED_PARTS] for i in range(0, len(letters), JOINED_PARTS)]
+        for group, found in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = (np.flatnonzero(self.ends_word[found]) + 1).tolist()
+            if len(ends) != len(group):
+                alone += group
+                continue
+            ids = found.tobytes()
+            self.parts.update((p, ids[4 * a:4 * b]) for p, a, b in zip(group, [0, *ends], ends))
+        self.parts.update((p, found.tobytes()) for p, found in zip(alone, self._encode(alone)))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 @lru_cache(maxsize=1)
 def tokenizer(path: str) -> WordTokenizer:
