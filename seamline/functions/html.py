@@ -263,3 +263,31 @@ def select_batches(batches, tag: str, cls: str | None, attr: str | None):
         html = batch.column(batch.schema.get_field_index("html")).to_pylist()
         values = pa.array([select_values(h, tag, cls, attr) for h in html], type=_STRING_LIST)
         yield pa.RecordBatch.from_arrays([ids, values], names=["page_id", "values"])
+
+
+LAYOUT_CARD_TYPE = pa.struct([("product_code", pa.string()), ("product_name", pa.string()),
+                              ("price_text", pa.string())])
+
+
+def layout_cards(html: str, layout: dict) -> list[dict]:
+    """The product cards of a category page, found with the selectors of its layout."""
+    cards = []
+    for el in select(parse(html), layout["card_tag"], layout["card_class"]):
+        name = first(el, layout["name_tag"], layout["name_class"])
+        price = first(el, layout["price_tag"], layout["price_class"])
+        cards.append({
+            "product_code": el.attrs.get(layout["code_attr"].lower()),
+            "product_name": None if name is None else " ".join(text_of(name).split()),
+            "price_text": None if price is None else text_of(price).replace("$", "").strip(),
+        })
+    return cards
+
+
+def layout_batches(batches, keep: list[str]):
+    """mapInArrow body: replace ``html`` and ``layout`` by the page's ``cards``; a page
+    without a layout has none."""
+    for batch in batches:
+        cards = [layout_cards(html, layout) if layout else []
+                 for html, layout in zip(batch["html"].to_pylist(), batch["layout"].to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[k] for k in keep), pa.array(cards, pa.list_(LAYOUT_CARD_TYPE))], [*keep, "cards"])

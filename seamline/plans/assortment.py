@@ -315,3 +315,48 @@ def fit_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     j = per_fit.join(c, [per_fit[k].eqNullSafe(c[f"c_{k}"]) for k in keys])
     return j.select(*keys, "fit", "n_products", "n_category",
                     (F.col("n_products") / F.col("n_category")).alias("share"))
+
+
+ARTICLE_VERSIONS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY product_id, scrapy_datetime
+             ORDER BY product_price DESC NULLS LAST, color_name NULLS LAST, product_name NULLS LAST,
+                      fit NULLS LAST, style_id NULLS LAST, color_id NULLS LAST) AS rn FROM catalog_history),
+     s AS (SELECT *, (product_name, color_name, fit, product_price, product_category) AS now FROM r WHERE rn = 1),
+     c AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND now IS NOT DISTINCT FROM lag(now) OVER w
+                          THEN 0 ELSE 1 END AS changed
+           FROM s WINDOW w AS (PARTITION BY product_id ORDER BY scrapy_datetime)),
+     v AS (SELECT *, CAST(sum(changed) OVER (PARTITION BY product_id ORDER BY scrapy_datetime) AS INT) AS version
+           FROM c)
+SELECT product_id, version, min(scrapy_datetime) AS valid_from,
+       lead(min(scrapy_datetime)) OVER (PARTITION BY product_id ORDER BY version) AS valid_to,
+       count(*) AS n_snapshots, product_name, color_name, fit, product_price, product_category
+FROM v GROUP BY product_id, version, product_name, color_name, fit, product_price, product_category
+"""
+
+VERSIONED = ["product_name", "color_name", "fit", "product_price", "product_category"]
+
+
+def versions(catalog: DataFrame) -> DataFrame:
+    """The periods in which an article's name, colour, fit, price and category stayed the
+    same, for lookups as of a moment. A snapshot that omits the article ends no period.
+
+    The windows over an article hold one row per snapshot."""
+    one = Window.partitionBy("product_id", "scrapy_datetime").orderBy(
+        F.col("product_price").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("color_name", "product_name", "fit", "style_id", "color_id",
+                                              "product_category")])
+    rows = catalog.withColumn("n", F.row_number().over(one)).filter(F.col("n") == 1)
+    in_time = Window.partitionBy("product_id").orderBy("scrapy_datetime")
+    now = F.struct(*VERSIONED)
+    changed = F.when(now.eqNullSafe(F.lag(now).over(in_time)), 0).otherwise(1)
+    periods = (rows.withColumn("changed", changed)
+               .withColumn("version", F.sum("changed").over(in_time).cast("int"))
+               .groupBy("product_id", "version", *VERSIONED)
+               .agg(F.min("scrapy_datetime").alias("valid_from"), F.count(F.lit(1)).alias("n_snapshots")))
+    until = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("version"))
+    return periods.select("product_id", "version", "valid_from", until.alias("valid_to"), "n_snapshots", *VERSIONED)
+
+
+def article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged values of every article in the catalog history."""
+    return versions(catalog_history(spark, data_dir))

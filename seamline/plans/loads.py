@@ -8,12 +8,15 @@ no root a fresh table is made under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seamline.operators.dedup import keep_last
 from seamline.plans import crawl
 from seamline.plans.cleaning import clean_catalog
-from seamline.schemas import CATALOG_COLUMNS
+from seamline.schemas import CATALOG_COLUMNS, CATALOG_KEY
 from seamline.session import checkpoint_dir, scratch_path
 from seamline.sources import catalog_table as ct
+from seamline.sources.csv_snapshots import load_snapshot_csv
 from seamline.sources.tables import catalog_history, crawl_pages, detail_rows
 
 
@@ -83,6 +86,35 @@ def upsert_snapshots(spark: SparkSession, data_dir: str,
     return ct.read_catalog(spark, root).select(*CATALOG_COLUMNS)
 
 
+def merge_catalogs(crawl_rows: DataFrame, history: DataFrame, csv_rows: DataFrame) -> DataFrame:
+    """One row per catalog key from three sources, and where it came from. Freshly cleaned
+    rows win over the history, and that over CSV rows, of which the last line wins; no
+    value is taken from a losing row. Rows without an article code are left out."""
+    sources = [(csv_rows.withColumn("product_category", F.lit(None).cast("string")), "csv"),
+               (history, "history"), (crawl_rows, "crawl")]
+    every = None
+    for rank, (rows, name) in enumerate(sources):
+        rows = rows.filter(F.col("product_id").isNotNull()).withColumns(
+            {"rank": F.lit(rank), "source": F.lit(name)})
+        every = rows if every is None else every.unionByName(rows, allowMissingColumns=True)
+    rest = [c for c in CATALOG_COLUMNS if c not in CATALOG_KEY]
+    return keep_last(every, CATALOG_KEY, ["rank", "file_name", "line_no"], [*rest, "source"]).select(
+        *CATALOG_COLUMNS, "source")
+
+
+def backfill_catalog(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """One catalog from the old table, the exported CSV snapshots and the raw crawl rows.
+
+    The merged rows become the whole catalog table, so that a second run changes nothing;
+    CSV lines that do not parse are appended to the quarantine table."""
+    checkpoint_dir(spark)
+    merged = merge_catalogs(clean_catalog(detail_rows(spark, data_dir)), catalog_history(spark, data_dir),
+                            load_snapshot_csv(spark, data_dir, quarantine_path)).checkpoint(eager=True)
+    ct.replace_catalog(spark, merged, _root(spark, table_root, "catalog"))
+    return merged
+
+
 APPEND_SNAPSHOT_SQL = """
 SELECT *, CAST(scrapy_datetime AS DATE) AS snapshot_date FROM catalog_history
 """

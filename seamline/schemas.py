@@ -56,12 +56,27 @@ SNAPSHOT_CSV = _schema(
     ("file_name", StringType()), ("line_no", IntegerType()), ("line", StringType()),
 )
 
+# Markup of each retailer's category pages: the elements holding a card, its name and its price.
+LISTING_LAYOUTS = _schema(
+    ("layout_id", LongType()), ("retailer", StringType()), ("card_tag", StringType()),
+    ("card_class", StringType()), ("code_attr", StringType()), ("name_tag", StringType()),
+    ("name_class", StringType()), ("price_tag", StringType()), ("price_class", StringType()),
+)
+
+CATEGORY_PAGES = _schema(
+    ("page_id", LongType()), ("sweep_id", LongType()), ("layout_id", LongType()),
+    ("category", StringType()), ("url", StringType()), ("http_status", IntegerType()),
+    ("fetched_at", TimestampNTZType()), ("html", StringType()),
+)
+
 TABLE_SCHEMAS = {
     "crawl_runs": CRAWL_RUNS,
     "crawl_pages": CRAWL_PAGES,
     "detail_rows": DETAIL_ROWS,
     "catalog_history": CATALOG,
     "snapshot_csv": SNAPSHOT_CSV,
+    "listing_layouts": LISTING_LAYOUTS,
+    "category_pages": CATEGORY_PAGES,
 }
 
 # What the HTML pass extracts from one page, in one parse.

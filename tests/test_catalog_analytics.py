@@ -9,6 +9,7 @@ import pytest
 
 from seamline.plans import assortment as A
 from seamline.plans import checks as C
+from seamline.plans import design as D
 from seamline.plans import market as M
 
 from tests.compare import assert_same
@@ -37,6 +38,8 @@ CASES = [
     (A.price_changes, A.PRICE_CHANGES_SQL),
     (A.assortment_changes, A.ASSORTMENT_CHANGES_SQL),
     (A.fit_share_by_category, A.FIT_SHARE_BY_CATEGORY_SQL),
+    (A.article_versions, A.ARTICLE_VERSIONS_SQL),
+    (D.bill_of_materials, D.BILL_OF_MATERIALS_SQL),
     (C.key_identity_check, C.KEY_IDENTITY_CHECK_SQL),
     (C.duplicate_appends, C.DUPLICATE_APPENDS_SQL),
     (C.composition_sum_check, C.COMPOSITION_SUM_CHECK_SQL),
