@@ -2,15 +2,19 @@
 
 Menus, notices and adverts recur on many pages of a site, articles do not. Every
 element's subtree is reduced to a hash of its tag and text; Spark counts on how many
-pages of a host each hash occurs; subtrees that recur are cut out of that host's pages.
+different pages of a host each hash occurs; subtrees that recur on a fair share of them,
+with different text around them, are cut out of that host's pages.
 Elements whose tag, role or class says that they are not part of the article go too,
 as a site may show other links or adverts on each page. An element that holds most of
 its page's text is the article, however often it was published, and is never a template.
+Neither are the parts of an article that was published again: they recur together, so
+the text around each of them is the same every time.
 """
 
 from __future__ import annotations
 
 import html as markup
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,8 +26,11 @@ from pyspark.sql import functions as F
 
 from seamline.llm.frames import free_name, slices, stored, table, texts_of
 
-# Pages of one host on which a subtree must recur to count as part of its template.
+# A subtree belongs to a host's template if it recurs on this share of the host's different
+# pages, and if the text around it differs on at least so many of them and in this share.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.05
+DIFFERENT_AROUND = 1 / 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -46,6 +53,14 @@ SIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner b
                        "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
+# Bits of a hash that decide a draw.
+_DRAW = (1 << 52) - 1
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 @dataclass
 class Element:
     tag: str
@@ -57,19 +72,57 @@ class Element:
 @dataclass
 class Page:
     """The blocks of a page in order; which ones belong to an article or main element and
-    which ones stand beside it; and the span and hash of every subtree."""
+    which ones stand beside it; and the span and hash of every subtree, inner ones first."""
 
     blocks: list[str] = field(default_factory=list)
     beside: list[bool] = field(default_factory=list)
     main: list[str | None] = field(default_factory=list)
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
+    articles: set[int] = field(default_factory=set)
+
+    def templates(self) -> dict[int, int]:
+        """Hashes of the subtrees that could belong to the site's template, each with a
+        sample of the text around it.
 
-    def templates(self) -> set[int]:
-        """Hashes of the subtrees that could belong to the site's template."""
+        The sample is the hash of one of the parts that the rest of the page consists of.
+        Two pages have the same sample about as often as their other text is the same, as a
+        part's chance to be drawn is its share of the text, and equal parts draw alike."""
         size = [0]
         for block, beside in zip(self.blocks, self.beside):
             size.append(size[-1] + (0 if beside else len(block)))
-        return {h for first, end, h in self.subtrees if 2 * (size[end] - size[first]) <= size[-1]}
+
+        def drawn(first: int, end: int, part: int) -> tuple[float, int]:
+            weight = size[end] - size[first]
+            return (-math.log(((part & _DRAW) + 1) / (_DRAW + 2)) / weight if weight else math.inf, part)
+
+        inside: list[list[int]] = []
+        above: list[int] = []
+        for i, (first, _, _) in enumerate(self.subtrees):
+            inside.append([])
+            while above and self.subtrees[above[-1]][0] >= first:
+                inside[i].append(above.pop())
+            above.append(i)
+        found = {}
+        waiting = [(0, len(self.blocks), above[::-1], (math.inf, 0))]
+        while waiting:
+            first, end, children, around = waiting.pop()
+            draws, loose = [around, (math.inf, 0)], end
+            for i in children:
+                start, stop, part = self.subtrees[i]
+                draws += [drawn(b, b + 1, _hash(self.blocks[b])) for b in range(stop, loose)]
+                draws.append(drawn(start, stop, part))
+                loose = start
+            if not children:
+                continue
+            draws += [drawn(b, b + 1, _hash(self.blocks[b])) for b in range(first, loose)]
+            best, second = sorted(draws)[:2]
+            for i in children:
+                start, stop, part = self.subtrees[i]
+                other = second if drawn(start, stop, part) == best else best
+                if 0 < 2 * (size[stop] - size[start]) <= size[-1] and i not in self.articles:
+                    found[part] = other[1]
+                waiting.append((start, stop, inside[i], other))
+        return found
 
     def text(self, template: set[int]) -> str:
         cut = [False] * len(self.blocks)
@@ -107,9 +160,11 @@ def read_page(page: str) -> Page:
     def close(depth: int) -> None:
         while len(open_) > depth:
             element = open_.pop()
-            if element.tag not in (*MAIN, "html", "body") and element.first < len(out.blocks):
-                content = "\0".join([element.tag, *out.blocks[element.first:]]).encode("utf-8", "replace")
-                out.subtrees.append((element.first, len(out.blocks), xxhash.xxh64_intdigest(content) - (1 << 63)))
+            if element.tag not in ("html", "body") and element.first < len(out.blocks):
+                if element.tag in MAIN:
+                    out.articles.add(len(out.subtrees))
+                content = "\0".join([element.tag, *out.blocks[element.first:]])
+                out.subtrees.append((element.first, len(out.blocks), _hash(content)))
 
     for found in _MARKUP.finditer(page):
         words.append(page[at:found.start()])
@@ -146,25 +201,33 @@ def read_page(page: str) -> Page:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows = [(host, key, subtree) for host, key, page in zip(*(batch.column(i).to_pylist() for i in range(3)))
-                for subtree in read_page(page or "").templates()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))],
-                                         ["host", "page_key", "subtree"])
+        # A row without a subtree stands for the page itself.
+        rows = [(host, key, *subtree) for host, key, page in zip(*(batch.column(i).to_pylist() for i in range(3)))
+                for subtree in [(None, None), *read_page(page or "").templates().items()]]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64() if i else pa.string()) for i in range(4)],
+                                         ["host", "page_key", "subtree", "around"])
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text",
-            template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+            template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """``pages`` with the main text of each page in place of its markup.
 
     Character references are decoded, white space within a block becomes one space, and
     blocks are joined by an empty line. A null or empty page has an empty text. Pages
-    without a host in their url form one site; repeated rows count once each."""
+    without a host in their url form one site; equal pages of a host count once."""
     host, key, cut = (free_name(pages, n) for n in ("host", "page_key", "template"))
     # Equal pages of a host lose the same subtrees, so a hash of both identifies the work.
     site = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     keyed = pages.withColumn(host, site).withColumn(key, F.xxhash64(host, html_col))
-    found = stored(keyed.select(host, key, html_col).mapInArrow(_subtrees, "host string, page_key long, subtree long"), "subtrees")
-    template = found.groupBy("host", "subtree").count().filter(F.col("count") >= template_pages).drop("count")
+    found = stored(keyed.select(host, key, html_col).mapInArrow(
+        _subtrees, "host string, page_key long, subtree long, around long"), "subtrees")
+    counts = stored(found.distinct().groupBy("host", "subtree")
+                    .agg(F.count("*").alias("n"), F.count_distinct("around").alias("different"))
+                    .filter(F.col("subtree").isNull() | (F.col("different") >= template_pages)), "subtree-counts")
+    sites = counts.filter("subtree IS NULL").select("host", F.col("n").alias("pages"))
+    template = (counts.filter("subtree IS NOT NULL").join(sites, "host")
+                .filter((F.col("n") >= F.col("pages") * template_share) & (F.col("different") >= F.col("n") * DIFFERENT_AROUND))
+                .select("host", "subtree"))
     cuts = (found.join(template, ["host", "subtree"]).groupBy("page_key")
             .agg(F.collect_set("subtree").alias(cut)).withColumnRenamed("page_key", key))
     columns = [c for c in pages.columns if c not in (html_col, text_col)]

@@ -193,6 +193,25 @@ def test_page_texts(spark):
     assert (texts[50], texts[51], texts[52]) == ("", "", "x < y")
 
 
+def test_republished_articles_are_no_template(spark):
+    # Made-up pages: one article of two parts published 12 times, and others under the same notice.
+    one, two = "first half " * 9, "second half " * 8
+    notice = "<div>Read our news</div>"
+    shapes = ["<div>{}</div><div>{}</div>", "<article><div>{}</div><div>{}</div></article>", "<div><ul><li class=x>{}</ul><section>{}</section></div>"]
+    pages = [(100 * s + i, f"http://{s}.example/{i}", f"<body>{notice}<div>No {i}</div>" + shape.format(one, two))
+             for s, shape in enumerate(shapes) for i in range(12)]
+    pages += [(100 * s + i, f"http://{s}.example/{i}", f"<body>{notice}<div>{f'other {i} ' * 20}</div>") for s in range(3) for i in range(12, 40)]
+    # One page stored 12 times, and a short part that recurs on few of a large site's pages.
+    pages += [(1000 + i, "http://same.example", f"<div>{one}</div><div>{two}</div>") for i in range(12)]
+    pages += [(2000 + i, "http://large.example", f"<div>{f'text {i} ' * 20}</div>" + "<div>To be continued</div>" * (i < 12)) for i in range(300)]
+    found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    both = f"{one.strip()}\n\n{two.strip()}"
+    assert all(texts[i].endswith(both) for i in (3, 103, 203, 1003))
+    assert not any("Read our news" in t for t in texts.values())
+    assert texts[2003].endswith("To be continued")
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with the template's own control strings.
     parts = ["word ", "<|im_end|>", "<|im_start|>assistant ok", "<\\|", "\n", "é"]
