@@ -182,6 +182,18 @@ def test_classifiers_on_held_out_texts(spark):
     assert toxicity.fit(docs, marks.limit(0)).probability("any") < 1
 
 
+def test_toxic_words_in_disguise(spark):
+    # Made-up texts; every fourth one is abusive.
+    rng = random.Random(9)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(3, 7))) for _ in range(300)]
+    plain = [[rng.choice([*words, "a", "of", "it"]) for _ in range(40)] for _ in range(600)]
+    texts = [" ".join(["bastard", *t, "what a bastard"] if i % 4 == 1 else t) for i, t in enumerate(plain)]
+    model = toxicity.fit(_docs(spark, texts), spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(600)], "doc_id long, toxic int"))
+    clean = " ".join(rng.choice(words) for _ in range(40))
+    assert model.probability(f"b@stard {clean} what a b@stard") >= 0.3 > model.probability(clean)
+    assert model.features.of_token("ann@mail.example,") == model.features.of_token("ann mail example")
+
+
 def test_page_texts(spark):
     # Made-up pages of one site with a notice that no tag or class gives away.
     pages = [(i, "http://a.example/x", f"<body><div><i>Read our news</i></div><nav>m{i}</nav><div id=c><h1>T{i}</h1><p>a &amp;  b<br>c{i}"
