@@ -86,7 +86,8 @@ class BKForest:
     def groups(self, radius: int, at_once: int = 1 << 20) -> np.ndarray:
         """For each member the smallest member linked to it, directly or through others."""
         labels = np.arange(len(self.prints))
-        waiting = [(labels[i:i + at_once], self.root[i:i + at_once]) for i in range(0, len(labels), at_once)]
+        members = np.arange(len(labels))
+        waiting = [(members[i:i + at_once], self.root[i:i + at_once]) for i in range(0, len(labels), at_once)]
         while waiting:
             query, node = waiting.pop()
             if query.size > at_once:

@@ -85,6 +85,16 @@ def test_simhash_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.tolist()))
 
 
+def test_simhash_tree_searched_in_small_blocks():
+    rng = np.random.default_rng(1)
+    for _ in range(30):
+        prints = np.unique(rng.integers(0, 1 << 9, 60))
+        expected = np.arange(len(prints))
+        merge_labels(expected, *np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 1))
+        found = simhash.BKForest(np.zeros(len(prints), np.int64), prints).groups(1, at_once=4)
+        assert found.tolist() == expected.tolist()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 500), (None, 3)], "a long, b long")
     assert {(r.node, r.component) for r in star_components(edges).collect()} == {(i, 0) for i in range(101)} | {(500, 500)}
