@@ -201,6 +201,9 @@ def test_toxic_words_in_disguise(spark):
     model = toxicity.fit(_docs(spark, texts), spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(600)], "doc_id long, toxic int"))
     clean = " ".join(rng.choice(words) for _ in range(40))
     assert model.probability(f"b@stard {clean} what a b@stard") >= 0.3 > model.probability(clean)
+    plain = f"{clean} what a bastard"
+    for spaced in ("what a b a s t a r d", "what a b4s t a rd", "what a bas tar d"):
+        assert model.features.of_text(f"{clean} {spaced}").tolist() == model.features.of_text(plain).tolist()
     assert model.features.of_token("ann@mail.example,") == model.features.of_token("ann mail example")
 
 
