@@ -1,10 +1,11 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-Fixed forms come first. They also serve as seeds for finding numbers written in other
-forms: the words in front of a seed are a pattern, other numbers after the same words
-are its instances. Confidence travels over this graph for a few rounds: a pattern is
-worth what its instances are worth, and a number what its patterns are worth. Numbers
-behind patterns with enough different seeds and high confidence are personal data too.
+Fixed forms come first. They also serve as seeds for finding numbers and addresses written
+in other forms: the word and the two words in front of a seed are patterns, other numbers
+or written-out addresses after the same words are their instances. Confidence travels over this graph for a few rounds: a pattern is
+worth what its instances are worth, and a number what its patterns are worth. A number
+or address behind a pattern with enough different seeds and high confidence is personal
+data too.
 """
 
 from __future__ import annotations
@@ -28,10 +29,21 @@ FORMS = {
 }
 # A number of at least seven digits that stands alone.
 OTHER_NUMBER = r"(?<![0-9A-Za-z+.@(-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z@])"
-# What such a number can be.
-NUMBER_KINDS = (2, 3)
-# The two words before an identifier.
-_LEAD = r"([^\s]{1,40}\s+[^\s]{1,40})\s*$"
+_DOT = r"(?:\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*+|\s++dot\s++)"
+_SIGN = r"(?:\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+|\s++@\s*+|@\s++)"
+_NAME, _LABEL = "[A-Za-z0-9._%+-]++", "[A-Za-z0-9-]++"
+# What can be an identifier in another form: numbers, and addresses such as "name at host dot com".
+# Between plain words, "at" needs a written-out dot after it.
+CANDIDATES = {
+    "other": OTHER_NUMBER,
+    "written_email": rf"(?i)(?<![A-Za-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME}){{0,4}}+(?:{_SIGN}{_LABEL}(?:(?:\.|{_DOT}){_LABEL})++"
+                     rf"|\s++at\s++{_LABEL}(?:\.{_LABEL})*+(?:{_DOT}{_LABEL}(?:\.{_LABEL})*+)++)",
+    "written_ip": rf"(?i)(?<![0-9.])[0-9]{{1,3}}+(?:(?:\.|{_DOT}|\s++\.\s++)[0-9]{{1,3}}+){{3}}(?![0-9])",
+}
+# Kinds and candidates, in order, that can be the same thing: e-mail, IP address or number.
+_FAMILIES = (0, 1, 2, 2, 2, 0, 1)
+# The two words before an identifier, and the last one alone.
+_LEADS = (r"([^\s]{1,40}\s+[^\s]{1,40})\s*$", r"([^\s]{1,40})\s*$")
 
 ROUNDS = 3
 MIN_SEEDS = 3
@@ -47,18 +59,20 @@ def _is_valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     return {"email": F.lit(True), "ip": value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
             "card": F.length(digits).between(12, 19) & F.call_function("luhn_check", digits),
-            "phone": F.length(digits).between(9, 15), "other": F.lit(True)}[kind]
+            "phone": F.length(digits).between(9, 15), "other": F.lit(True), "written_email": F.lit(True),
+            "written_ip": value.rlike("[^0-9.]") & F.regexp_replace(value, "[^0-9]+", ".").rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")}[kind]
 
 
 def find_forms(df: DataFrame, text_col: str, into: str) -> DataFrame:
     """``df`` with one array column ``{into}_{kind}`` of start, end and value for each kind
-    and for other numbers. Places are characters from 0; ends are exclusive."""
+    and each of the candidates. Places are characters from 0; ends are exclusive."""
     text = free_name(df, f"{into}_text")
     df = df.withColumn(text, F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")))
     digits = free_name(df, f"{into}_digits")
     df = df.withColumn(digits, F.col(text).rlike("[0-9]"))
-    needs = {"email": F.contains(F.col(text), F.lit("@")), "phone": F.col(digits) & F.contains(F.col(text), F.lit("+"))}
-    for kind, form in {**FORMS, "other": OTHER_NUMBER}.items():
+    needs = {"email": F.contains(F.col(text), F.lit("@")), "phone": F.col(digits) & F.contains(F.col(text), F.lit("+")),
+             "written_email": F.col(text).rlike(r"(?i)\sdot\s|[\[({<]\s*+(?:at|@)\s*+[\])}>]|\s@|@\s")}
+    for kind, form in {**FORMS, **CANDIDATES}.items():
         matches, gaps, found = free_name(df, f"{into}_matches"), free_name(df, f"{into}_gaps"), f"{into}_{kind}"
         df = df.withColumn(matches, F.when(needs.get(kind, F.col(digits)), F.regexp_extract_all(text, F.lit(form), F.lit(0))))
         df = df.withColumn(gaps, F.when(F.size(matches) > 0, F.split(text, form, -1)))
@@ -79,35 +93,40 @@ def _with_leads(found: DataFrame, text_col: str) -> DataFrame:
         def of(x: Column) -> Column:
             start = F.greatest(x["start"] - 82, F.lit(0))
             before = F.substr(F.col(text_col), start + 1, x["start"] - start)
+            leads = F.array(*(F.lower(F.regexp_extract(before, lead, 1)) for lead in _LEADS))
             return F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end"),
-                            F.lower(F.regexp_extract(before, _LEAD, 1)).alias("lead"), F.lower(x["value"]).alias("value"))
+                            leads.alias("leads"), F.lower(x["value"]).alias("value"))
         return of
 
-    listed = [F.transform(f"found_{kind}", described(i)) for i, kind in enumerate((*KINDS, "other"))]
+    listed = [F.transform(f"found_{kind}", described(i)) for i, kind in enumerate((*KINDS, *CANDIDATES))]
     return found.withColumn("found", F.array_sort(F.concat(*listed)))
 
 
+def _family(kind: str) -> Column:
+    return F.get(F.array(*map(F.lit, _FAMILIES)), F.col(kind))
+
+
 def confident_patterns(seen: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
                        min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """``(lead, kind)`` of the patterns that reveal identifiers, from ``seen(lead, value,
-    kind)`` where kind 4 is a number of unknown nature.
+    """``(lead, family, kind, confidence)`` of the patterns that reveal identifiers, from
+    ``seen(lead, value, kind)`` where kinds from 4 are candidates of unknown nature.
 
     Values count once per pattern, so copies of a text add no confidence."""
-    edges = stored(seen.filter("lead <> ''").distinct(), "identifier-graph")
-    known = edges.filter(F.col("kind").isin(*NUMBER_KINDS))
-    patterns = (known.groupBy("lead", "kind").agg(F.count("*").alias("seeds"))
-                .join(edges.groupBy("lead").agg(F.count("*").alias("instances")), "lead")
+    edges = stored(seen.filter("lead <> ''").distinct().withColumn("family", _family("kind")), "identifier-graph")
+    known = edges.filter(F.col("kind") < len(KINDS))
+    patterns = (known.groupBy("lead", "family", "kind").agg(F.count("*").alias("seeds"))
+                .join(edges.groupBy("lead", "family").agg(F.count("*").alias("instances")), ["lead", "family"])
                 .filter(F.col("seeds") >= min_seeds))
-    unknown = edges.filter(F.col("kind") == len(KINDS)).select("lead", "value")
+    unknown = edges.filter(F.col("kind") >= len(KINDS)).select("lead", "family", "value")
     scored = patterns.withColumn("confidence", F.col("seeds") / (F.col("instances") + 1))
     for _ in range(rounds):
-        values = (unknown.join(scored.select("lead", "kind", "confidence"), "lead")
-                  .groupBy("value", "kind").agg(F.avg("confidence").alias("worth")))
-        gained = unknown.join(values, "value").groupBy("lead", "kind").agg(F.sum("worth").alias("gained"))
-        scored = stored(patterns.join(gained, ["lead", "kind"], "left").withColumn(
+        values = (unknown.join(scored.select("lead", "family", "kind", "confidence"), ["lead", "family"])
+                  .groupBy("value", "family", "kind").agg(F.avg("confidence").alias("worth")))
+        gained = unknown.join(values, ["value", "family"]).groupBy("lead", "family", "kind").agg(F.sum("worth").alias("gained"))
+        scored = stored(patterns.join(gained, ["lead", "family", "kind"], "left").withColumn(
             "confidence", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / (F.col("instances") + 1))
-            .select("lead", "kind", "confidence"), "pattern-scores")
-    return scored.filter(F.col("confidence") >= min_confidence).select("lead", "kind")
+            .select("lead", "family", "kind", "confidence"), "pattern-scores")
+    return scored.filter(F.col("confidence") >= min_confidence)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,12 +139,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = _with_leads(find_forms(given, "text", "found"), "text")
     found = stored(found.select("doc_id", F.xxhash64("text").alias("text_hash"), "found"), "identifiers")
     each = found.filter(F.size("found") > 0).select("doc_id", "text_hash", "found", F.explode("found").alias("x"))
-    patterns = confident_patterns(each.select("x.lead", "x.value", "x.kind"))
-    # A number inside a fixed form is that form's; only others can be new.
+    patterns = confident_patterns(each.select(F.explode("x.leads").alias("lead"), "x.value", "x.kind"))
+    # A candidate inside a fixed form is that form's; only others can be new.
     inside = F.exists("found", lambda y: (y["kind"] < len(KINDS)) & (y["start"] < F.col("x.end")) & (F.col("x.start") < y["end"]))
-    numbers = each.filter((F.col("x.kind") == len(KINDS)) & ~inside).select(
-        "doc_id", "text_hash", "x.start", "x.end", "x.lead")
-    new = (numbers.join(patterns, "lead").distinct().groupBy("doc_id", "text_hash")
+    candidates = each.filter((F.col("x.kind") >= len(KINDS)) & ~inside).select(
+        "doc_id", "text_hash", "x.start", "x.end", _family("x.kind").alias("family"), F.explode("x.leads").alias("lead"))
+    new = (candidates.join(patterns, ["lead", "family"]).groupBy("doc_id", "text_hash", "start", "end")
+           .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind")).groupBy("doc_id", "text_hash")
            .agg(F.collect_list(F.struct("start", "kind", "end")).alias("new"))
            .withColumnsRenamed({"doc_id": "new_id", "text_hash": "new_hash"}))
     base = F.transform(F.filter("found", lambda x: x["kind"] < len(KINDS)),

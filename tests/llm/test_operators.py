@@ -145,6 +145,16 @@ def test_personal_data_forms_and_patterns(spark):
     assert clean[0] == "please call me at [PHONE] now" and clean[20] == "Call me at [PHONE] ok" and clean[21] == calls[21]
 
 
+def test_personal_data_in_unseen_forms(spark):
+    # Made-up addresses and numbers.
+    texts = [t for i in range(8) for t in (f"write to ann{i}@mail.example today", f"Phone: +49 30 12345{i:02d}", f"the server 10.0.0.{i} is up")]
+    new = ["write to bob at mail dot example today", "Phone: 030 1234567", "our server 10 dot 0 dot 0 dot 77 is up", "write to eve [at] mail.example",
+           "look at the red dot here", "Order: 030 1234567"]
+    clean = {r.doc_id: r.text for r in personal_data.redact_personal_data(_docs(spark, texts + new)).collect()}
+    assert [clean[len(texts) + i] for i in range(len(new))] == [
+        "write to [EMAIL] today", "Phone: [PHONE]", "our server [IP] is up", "write to [EMAIL]", *new[4:]]
+
+
 def test_quality_rules_count_and_reject(spark):
     texts = _texts(6, 200, ["aa ", "b c ", "the ", "\n", "# ", "| ", "x y z u v "], 60) + [None, "", "word " * 30]
     rows = quality_rules.text_counts(_docs(spark, texts), "text", "found").collect()
