@@ -1,9 +1,9 @@
 """Jobs over stored crawl pages: element extraction, the listing and detail
 crawl joins, and crawl diagnostics.
 
-Every job parses a page at most once (``parse_pages``/``latest_parsed``); the
-crawl's nested loops (listing -> product page -> swatches -> variant pages)
-become equi-joins on ``(run_id, url)`` between parsed-page records.
+Every job parses a page at most once; the crawl's nested loops (listing -> product
+page -> swatches -> variant pages) become equi-joins on ``(run_id, url)`` between
+columns of the page index.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from seamline.functions import composition as comp
 from seamline.functions import text as T
-from seamline.session import checkpoint_dir, scratch_path
-from seamline.sources.pages import (PRODUCT_PREFIX, is_ok, latest_parsed, parse_pages,
-                                    select_elements)
+from seamline.session import scratch_path
+from seamline.sources.page_index import latest, update_index
+from seamline.sources.pages import PRODUCT_PREFIX, is_ok, parse_pages, select_elements
 from seamline.sources.tables import crawl_pages, crawl_runs, detail_rows
 
 # Description labels and the columns they become, in template order.
@@ -181,13 +181,14 @@ def _label_is(label: str):
     return test
 
 
-def attribute_rows(blocks: Column) -> Column:
-    """Array of per-line structs of the six template attributes (legacy pivot).
+def attribute_rows(blocks: Column, values: str = "values") -> Column:
+    """Array of per-line structs of the six template attributes (legacy pivot); ``values``
+    names the field with a block's lines.
 
     With V the most values any block holds, line n takes value min(n, k-1) of a
     block with k values; an empty or missing block gives null."""
     firsts = {name: F.get(F.filter(blocks, _label_is(label)), 0) for label, name in TEMPLATE}
-    n_lines = F.coalesce(F.array_max(F.transform(blocks, lambda b: F.size(b["values"]))),
+    n_lines = F.coalesce(F.array_max(F.transform(blocks, lambda b: F.size(b[values]))),
                          F.lit(0))
 
     def value_at(vals: Column, n: Column) -> Column:
@@ -197,7 +198,7 @@ def attribute_rows(blocks: Column) -> Column:
         F.array().cast("array<int>"))
     return F.transform(lines, lambda n: F.struct(
         n.alias("line_pos"),
-        *[value_at(firsts[name]["values"], n).alias(name) for _, name in TEMPLATE]))
+        *[value_at(firsts[name][values], n).alias(name) for _, name in TEMPLATE]))
 
 
 def page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,35 +226,20 @@ def unknown_labels(blocks: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- crawl joins
 
-def _page_index(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataFrame:
-    """Latest successful fetch per (run, url), parsed once and checkpointed to
-    the shared checkpoint folder so later joins reuse it."""
-    checkpoint_dir(spark)
-    return latest_parsed(crawl_pages(spark, data_dir), with_text).checkpoint(eager=True)
-
-
-def listing_pages(index: DataFrame, runs: DataFrame) -> DataFrame:
-    """``(run_id, page)`` of each run's full listing page, found through its
+def listing_pages(index: DataFrame, runs: DataFrame, *fields: str) -> DataFrame:
+    """``run_id`` and ``fields`` of each run's full listing page, found through its
     landing page's item total."""
-    landing = (index.join(runs, (index["run_id"] == runs["r_run_id"])
-                          & (index["url"] == runs["seed_url"]))
-               .filter(F.col("page.has_total_heading") & F.col("page.total_text").isNotNull())
-               .select(F.col("run_id").alias("l_run_id"),
-                       T.listing_url("seed_url", F.col("page.total_text")).alias("listing_url")))
-    listing = index.join(landing, (index["run_id"] == landing["l_run_id"])
-                         & (index["url"] == landing["listing_url"]))
-    return listing.filter(F.col("page.has_listing")).select("run_id", "page")
+    landing = (latest(index, "total_text").filter(F.col("total_text").isNotNull())
+               .join(runs, (F.col("run_id") == F.col("r_run_id")) & (F.col("url") == F.col("seed_url")))
+               .select(F.col("run_id").alias("l_run_id"), T.listing_url("seed_url", F.col("total_text")).alias("listing_url")))
+    return latest(index, *fields).join(landing, (F.col("run_id") == F.col("l_run_id"))
+                                       & (F.col("url") == F.col("listing_url"))).select("run_id", *fields)
 
 
 def listing_from_index(index: DataFrame, runs: DataFrame) -> DataFrame:
     """Cards of each run's full listing page."""
-    e = listing_pages(index, runs).select(
-        "run_id", F.posexplode("page.cards").alias("listing_pos", "c"))
-    return e.select("run_id", "listing_pos",
-                    F.col("c.product_id").alias("product_id"),
-                    F.col("c.product_category").alias("product_category"),
-                    F.col("c.product_name").alias("product_name"),
-                    F.col("c.price_regular").alias("product_price"))
+    e = listing_pages(index, runs, "cards").select("run_id", F.posexplode("cards").alias("listing_pos", "c"))
+    return e.select("run_id", "listing_pos", "c.*")
 
 
 def run_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,9 +247,10 @@ def run_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_runs(spark, data_dir).select(F.col("run_id").alias("r_run_id"), "seed_url")
 
 
-def collect_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product card of each run's full listing page."""
-    index = _page_index(spark, data_dir)
+def collect_listing(spark: SparkSession, data_dir: str, index_root: str | None = None) -> DataFrame:
+    """One row per product card of each run's full listing page. The page index at
+    ``index_root`` saves parsing pages that it holds."""
+    index = update_index(spark, data_dir, index_root)
     return listing_from_index(index, run_seeds(spark, data_dir))
 
 
@@ -271,11 +258,11 @@ def details_from_index(index: DataFrame, cards: DataFrame, stamps: DataFrame,
                        prefix: str = PRODUCT_PREFIX) -> DataFrame:
     """Raw detail rows: card -> parent product page -> swatches -> variant pages.
 
-    Every join is an equi-join on (run_id, url) against the parsed-page index;
-    every parent-variant edge is kept, since colour and category come from the
-    parent."""
-    parents = index.select(F.col("run_id").alias("p_run_id"), F.col("url").alias("p_url"),
-                           F.col("page.swatches").alias("parent_swatches"))
+    Every join is an equi-join on (run_id, url) against the page index, of which it
+    reads its own fields only; every parent-variant edge is kept, since colour and
+    category come from the parent."""
+    parents = latest(index, "variants").select(F.col("run_id").alias("p_run_id"), F.col("url").alias("p_url"),
+                                               F.col("variants").alias("parent_swatches"))
     c = cards.filter(F.col("product_id").isNotNull()).select(
         "run_id", "listing_pos", F.col("product_id").alias("parent_id"), "product_category",
         T.product_url(prefix, "product_id").alias("parent_url"))
@@ -285,11 +272,11 @@ def details_from_index(index: DataFrame, cards: DataFrame, stamps: DataFrame,
                    F.posexplode("parent_swatches").alias("variant_pos", "s"))
     sw = sw.filter(F.col("s.product_id").isNotNull()).withColumn(
         "variant_url", T.product_url(prefix, F.col("s.product_id")))
-    variants = (index.filter(F.col("page.has_headline") & (F.size("page.blocks") > 0))
+    variants = (latest(index, "name", "price_text", "blocks").filter(F.col("name").isNotNull() & (F.size("blocks") > 0))
                 .select(F.col("run_id").alias("v_run_id"), F.col("url").alias("v_url"),
-                        F.col("page.headline").alias("product_name"),
-                        T.extract_price(F.col("page.price_text")).alias("product_price"),
-                        attribute_rows(F.col("page.blocks")).alias("lines")))
+                        F.col("name").alias("product_name"),
+                        T.extract_price(F.col("price_text")).alias("product_price"),
+                        attribute_rows(F.col("blocks"), "lines").alias("lines")))
     sv = sw.join(variants, (sw["run_id"] == variants["v_run_id"])
                  & (sw["variant_url"] == variants["v_url"]))
     rows = sv.select("run_id", "listing_pos", "variant_pos", "parent_id", "product_category",
@@ -318,14 +305,20 @@ def run_stamps(pages: DataFrame) -> DataFrame:
         F.date_format(F.max("fetched_at"), T.STAMP_FORMAT).alias("scrapy_datetime"))
 
 
-def collect_details(spark: SparkSession, data_dir: str,
-                    report_path: str | None = None) -> DataFrame:
+def index_blocks(index: DataFrame) -> DataFrame:
+    """``(page_id, label, values)`` of every description block in a page index."""
+    return index.select("page_id", F.explode("blocks").alias("b")).select("page_id", "b.label", F.col("b.lines").alias("values"))
+
+
+def collect_details(spark: SparkSession, data_dir: str, report_path: str | None = None,
+                    index_root: str | None = None) -> DataFrame:
     """Raw detail rows per listed card, colour variant and description line.
 
     Description labels outside the template are written to ``report_path``
-    (default: a fresh folder under the checkpoint folder)."""
-    index = _page_index(spark, data_dir)
-    unknown_labels(blocks_of(index)).write.mode("append").parquet(
+    (default: a fresh folder under the checkpoint folder). The page index at
+    ``index_root`` saves parsing pages that it holds."""
+    index = update_index(spark, data_dir, index_root)
+    unknown_labels(index_blocks(index)).write.mode("append").parquet(
         report_path or scratch_path(spark, "attribute_drift"))
     cards = listing_from_index(index, run_seeds(spark, data_dir))
     return details_from_index(index, cards, run_stamps(crawl_pages(spark, data_dir)))
@@ -355,14 +348,14 @@ def price_number(c: Column) -> Column:
 
 def listing_detail_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing-card price against the price on the article's own page, per run."""
-    index = _page_index(spark, data_dir)
+    index = update_index(spark, data_dir)
     cards = listing_from_index(index, run_seeds(spark, data_dir)).filter(
         F.col("product_id").isNotNull())
     first_card = cards.groupBy("run_id", "product_id").agg(
         F.min_by("product_price", "listing_pos").alias("card_price"))
-    pages = index.select(F.col("run_id").alias("g_run_id"), F.col("url").alias("g_url"),
-                         T.extract_price(F.col("page.price_text")).try_cast("double")
-                         .alias("page_price"))
+    pages = latest(index, "price_text").select(
+        F.col("run_id").alias("g_run_id"), F.col("url").alias("g_url"),
+        T.extract_price(F.col("price_text")).try_cast("double").alias("page_price"))
     j = first_card.join(pages, (first_card["run_id"] == pages["g_run_id"])
                         & (T.product_url(PRODUCT_PREFIX, first_card["product_id"])
                            == pages["g_url"]))
@@ -467,14 +460,14 @@ def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_depth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and category of its full listing: cards, cards on sale, their
     share and mean discount, to see how hard competitors discount each category."""
-    index = _page_index(spark, data_dir)
-    listing = listing_pages(index, run_seeds(spark, data_dir))
-    cards = listing.select("run_id", F.explode("page.cards").alias("c"))
-    sale = price_number(F.col("c.price_sale"))
-    regular = price_number(F.col("c.price_regular"))
+    index = update_index(spark, data_dir)
+    listing = listing_pages(index, run_seeds(spark, data_dir), "cards", "sale_prices")
+    cards = listing.select("run_id", F.explode(F.arrays_zip("cards", "sale_prices")).alias("c"))
+    sale = price_number(F.col("c.sale_prices"))
+    regular = price_number(F.col("c.cards.product_price"))
     on_sale = sale.isNotNull() & regular.isNotNull()
     discount = F.when(on_sale, F.lit(1.0) - F.try_divide(sale, regular))
-    return cards.groupBy("run_id", F.col("c.product_category").alias("product_category")).agg(
+    return cards.groupBy("run_id", F.col("c.cards.product_category").alias("product_category")).agg(
         F.count(F.lit(1)).alias("n_cards"),
         F.count_if(on_sale).alias("n_on_sale"),
         (F.count_if(on_sale) / F.count(F.lit(1))).alias("share_on_sale"),

@@ -9,7 +9,8 @@ from seamline.functions import text as T
 from seamline.operators.graph import bfs_depth, connected_components
 from seamline.plans.crawl import run_seeds
 from seamline.session import checkpoint_dir
-from seamline.sources.pages import PRODUCT_PREFIX, is_ok, latest_parsed, parse_pages
+from seamline.sources.page_index import latest, update_index
+from seamline.sources.pages import PRODUCT_PREFIX, is_ok, parse_pages
 from seamline.sources.tables import crawl_pages
 
 PRODUCT_URL_CODE = r"/productpage\.([^/?#]+)\.html$"
@@ -45,15 +46,13 @@ def variant_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_edges(index: DataFrame, seeds: DataFrame, prefix: str = PRODUCT_PREFIX) -> DataFrame:
     """Links a crawl follows from each stored page: the landing total to the
     full listing, listing cards and swatches to product pages."""
-    with_seed = index.join(seeds, index["run_id"] == seeds["r_run_id"])
-    total = (with_seed.filter(F.col("page.has_total_heading")
-                              & F.col("page.total_text").isNotNull())
+    totals = latest(index, "total_text").filter(F.col("total_text").isNotNull())
+    total = (totals.join(seeds, totals["run_id"] == seeds["r_run_id"])
              .select("run_id", F.col("url").alias("src"),
-                     T.listing_url("seed_url", F.col("page.total_text")).alias("dst")))
-    cards = index.select("run_id", F.col("url").alias("src"),
-                         F.explode("page.cards.product_id").alias("code"))
-    swatches = index.select("run_id", F.col("url").alias("src"),
-                            F.explode("page.swatches.product_id").alias("code"))
+                     T.listing_url("seed_url", F.col("total_text")).alias("dst")))
+    cards = latest(index, "cards").select("run_id", F.col("url").alias("src"), F.explode("cards.product_id").alias("code"))
+    swatches = latest(index, "variants").select("run_id", F.col("url").alias("src"),
+                                                F.explode("variants.product_id").alias("code"))
     products = (cards.unionByName(swatches).filter(F.col("code").isNotNull())
                 .select("run_id", "src", T.product_url(prefix, "code").alias("dst")))
     return total.unionByName(products)
@@ -63,11 +62,11 @@ def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, each URL reached from the seed, its fewest hops and whether the
     run stored it."""
     checkpoint_dir(spark)
-    index = latest_parsed(crawl_pages(spark, data_dir)).checkpoint(eager=True)
+    index = update_index(spark, data_dir)
     seeds = run_seeds(spark, data_dir)
     starts = seeds.select(F.col("r_run_id").alias("run_id"), F.col("seed_url").alias("url"))
     reached = bfs_depth(starts, crawl_edges(index, seeds), ["run_id"])
-    stored = index.select("run_id", "url", F.lit(True).alias("stored"))
+    stored = latest(index).withColumn("stored", F.lit(True))
     return reached.join(stored, ["run_id", "url"], "left").select(
         "run_id", "url", F.col("depth").cast("int").alias("depth"),
         F.coalesce(F.col("stored"), F.lit(False)).alias("stored"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.functions import text as T
 from seamline.operators.dedup import keep_last
 from seamline.plans import crawl
 from seamline.plans.cleaning import clean_catalog
@@ -17,7 +18,8 @@ from seamline.schemas import CATALOG_COLUMNS, CATALOG_KEY
 from seamline.session import checkpoint_dir, scratch_path
 from seamline.sources import catalog_table as ct
 from seamline.sources.csv_snapshots import load_snapshot_csv
-from seamline.sources.tables import catalog_history, crawl_pages, detail_rows
+from seamline.sources.page_index import update_index
+from seamline.sources.tables import catalog_history, detail_rows
 
 
 def _root(spark: SparkSession, table_root: str | None, name: str) -> str:
@@ -25,28 +27,52 @@ def _root(spark: SparkSession, table_root: str | None, name: str) -> str:
 
 
 def run_etl(spark: SparkSession, data_dir: str, table_root: str | None = None,
-            report_root: str | None = None) -> DataFrame:
+            report_root: str | None = None, index_root: str | None = None) -> DataFrame:
     """Stored crawl pages to cleaned catalog rows appended to the catalog table.
 
-    Pages are parsed once into an index (checkpointed, html dropped); the
-    listing and detail crawls are joins on that index; the cleaning is one
-    partially aggregated shuffle. Unknown description labels are written to a
-    report table. Returns the cleaned rows of this load.
+    Pages are parsed once into the page index, which is kept for later loads if
+    ``index_root`` is given; the listing and detail crawls are joins on that index; the
+    cleaning is one partially aggregated shuffle. Unknown description labels are written
+    to a report table. Returns the cleaned rows of this load.
     """
     root = _root(spark, table_root, "catalog")
     reports = report_root or root.rstrip("/") + "_reports"
     checkpoint_dir(spark)
-    index = crawl.latest_parsed(crawl_pages(spark, data_dir)).checkpoint(eager=True)
-    drift = crawl.unknown_labels(crawl.blocks_of(index))
+    index = update_index(spark, data_dir, index_root)
+    drift = crawl.unknown_labels(crawl.index_blocks(index))
     drift.write.mode("append").parquet(reports + "/attribute_drift")
-    cards = crawl.listing_from_index(index, crawl.run_seeds(spark, data_dir))
-    details = crawl.details_from_index(index, cards,
-                                       crawl.run_stamps(crawl_pages(spark, data_dir)))
-    cleaned = clean_catalog(details, "positional").checkpoint(eager=True)
+    cleaned = clean_runs(index, crawl.run_seeds(spark, data_dir)).checkpoint(eager=True)
     ct.append_snapshot(spark, cleaned, root)
     return cleaned
 
 
+def clean_runs(index: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The catalog rows of all runs in a page index; ``seeds`` has their seed URLs."""
+    cards = crawl.listing_from_index(index, seeds)
+    return clean_catalog(crawl.details_from_index(index, cards, crawl.run_stamps(index)), "positional")
+
+
+def reload_runs(index: DataFrame, added_in: int, seeds: DataFrame, table_root: str) -> None:
+    """Bring the catalog table up to date with the pages that load ``added_in`` put into the
+    page index. Doing it again changes nothing.
+
+    A run that got pages is loaded as a whole, in place of the snapshot it had before, also
+    where its stamp has moved; so are other runs that share one of these stamps."""
+    spark = index.sparkSession
+    checkpoint_dir(spark)
+    stamp = lambda latest: T.parse_stamp(F.date_format(latest, T.STAMP_FORMAT))
+    before = F.max(F.when(F.col("added_in") < added_in, F.col("fetched_at")))
+    runs = index.groupBy("run_id").agg(stamp(F.max("fetched_at")).alias("stamp"), stamp(before).alias("stamp_before"),
+                                       F.max("added_in").alias("changed_in")).checkpoint()
+    stamps = (runs.filter(F.col("changed_in") >= added_in).select(F.explode(F.array("stamp", "stamp_before")).alias("scrapy_datetime"))
+              .filter(F.col("scrapy_datetime").isNotNull()).distinct().checkpoint())
+    again = runs.join(stamps, runs["stamp"] == stamps["scrapy_datetime"], "left_semi").select("run_id")
+    part = scratch_path(spark, "changed-runs")
+    index.join(again, "run_id", "left_semi").write.parquet(part)
+    cleaned = clean_runs(spark.read.schema(index.schema).parquet(part), seeds).checkpoint()
+    ct.replace_snapshots(spark, cleaned, table_root, stamps)
+
+
 def append_snapshot(spark: SparkSession, data_dir: str,
                     table_root: str | None = None) -> DataFrame:
     """Append the history rows as a new batch (no key check) and return the table."""

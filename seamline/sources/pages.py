@@ -1,4 +1,4 @@
-"""Stored crawl pages: successful fetches, the latest fetch per URL and the
+"""Stored crawl pages: successful fetches, those replaced by later ones, and the
 HTML pass.
 
 The HTML pass is the one place Python runs on executors. It is a
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from seamline.functions import html as H
-from seamline.operators.dedup import keep_last
 from seamline.schemas import PARSED_PAGE
+from seamline.session import checkpoint_dir
 
 # The HTML helper only needs the standard library and pyarrow; shipping it by
 # value lets executors run it without installing this package.
@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(H)
 
 # Product pages live at PRODUCT_PREFIX + article code + '.html'.
 PRODUCT_PREFIX = "https://www.shop-example.test/en_us/productpage."
+# Up to so many pages' ids are sent to every task; more are joined.
+SENT_IDS = 1_000_000
 
 
 def is_ok():
@@ -58,12 +60,21 @@ def select_elements(pages: DataFrame, tag: str, cls: str | None,
     return pages.select("page_id", "html").mapInArrow(run, schema)
 
 
-def latest_parsed(pages: DataFrame, with_text: bool = False) -> DataFrame:
-    """Per (run_id, url), the parsed latest successful fetch (ties: greatest page_id).
-
-    Pages are parsed before the shuffle; the shuffle moves parsed structs, never html.
-    """
-    ok = pages.filter(is_ok())
-    parsed = parse_pages(ok, ["run_id", "url", "page_id", "fetched_at"], with_text)
-    return keep_last(parsed, ["run_id", "url"], [F.col("fetched_at"), F.col("page_id")],
-                     ["page_id", "page"])
+def without_superseded(pages: DataFrame) -> DataFrame:
+    """``pages`` without the fetches that a later successful one of the same run and URL
+    replaces (of equal times the one with the greatest page id stays).
+
+    The few URLs fetched again are found from narrow columns; bodies are only looked at to
+    tell which of these fetches succeeded."""
+    checkpoint_dir(pages.sparkSession)
+    repeated = (pages.filter(F.col("http_status") == 200).groupBy("run_id", "url")
+                .agg(F.count("*").alias("n")).filter(F.col("n") > 1).checkpoint())
+    n = repeated.agg(F.sum("n")).first()[0] or 0
+    if n == 0:
+        return pages
+    sent = F.broadcast if n <= SENT_IDS else (lambda df: df)
+    fetched = (pages.join(sent(repeated), ["run_id", "url"], "left_semi").filter(is_ok())
+               .select("run_id", "url", "fetched_at", "page_id").checkpoint())
+    last = F.max(F.struct("fetched_at", "page_id"))["page_id"]
+    old = fetched.join(fetched.groupBy("run_id", "url").agg(last.alias("page_id")), "page_id", "left_anti").select("page_id")
+    return pages.join(sent(old), "page_id", "left_anti")
