@@ -59,18 +59,33 @@ def csv_field(c: Column, dtype) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def number_rows(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """``df`` with ``row_index``, which counts the rows of each ``group`` from 0 in ``order``
+    (``order`` begins with the group).
+
+    The rows are sorted over all tasks by ranges; a row's number is its place in the task
+    plus the group's rows in the tasks before, so a large group is no single task's work."""
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("place", F.monotonically_increasing_id()).checkpoint())
+    task = F.shiftright("place", 33)
+    parts = placed.groupBy(F.col(group).alias("of_group"), task.alias("task")).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    # One row for each group and task.
+    before = F.sum("n").over(Window.partitionBy("of_group").orderBy("task")) - F.col("n")
+    parts = parts.select("of_group", "task", (before - F.col("first")).alias("shift"))
+    return placed.join(parts, placed[group].eqNullSafe(parts["of_group"]) & (task == parts["task"])).withColumn(
+        "row_index", F.col("place") + F.col("shift")).select(*df.columns, "row_index")
+
+
 def export_snapshot_csv(df: DataFrame, out_dir: str) -> DataFrame:
     """Write one CSV file per snapshot under ``out_dir`` (a ``snapshot=`` folder
     each; the folder must not exist yet) and return the exported rows with
     their row index.
 
-    Rows are numbered within their snapshot; a snapshot is written by one task
-    since it is one file."""
+    Rows are numbered within their snapshot by any number of tasks; only the file itself
+    is written by one."""
     checkpoint_dir(df.sparkSession)
-    w = Window.partitionBy("scrapy_datetime").orderBy(*[F.col(c).asc_nulls_first()
-                                                        for c in CSV_COLUMNS])
-    indexed = (df.withColumn("row_index", (F.row_number().over(w) - 1).cast("long"))
-               .select(*EXPORT_COLUMNS).checkpoint(eager=True))
+    order = [F.col(c).asc_nulls_first() for c in ["scrapy_datetime", *CSV_COLUMNS]]
+    indexed = number_rows(df, "scrapy_datetime", order).select(*EXPORT_COLUMNS).checkpoint(eager=True)
     types = {f.name: f.dataType for f in indexed.schema.fields}
     line = F.concat_ws(",", F.col("row_index").cast("string"),
                        *[csv_field(F.col(c), types[c]) for c in CSV_COLUMNS])

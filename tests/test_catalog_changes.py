@@ -8,6 +8,7 @@ import pytest
 from seamline.plans.loads import backfill_catalog, merge_catalogs
 from seamline.schemas import CATALOG, CATALOG_COLUMNS
 from seamline.sources import catalog_table as ct
+from seamline.sources.changes import CHANGES
 
 MORNING, EVENING = dt.datetime(2024, 3, 5, 8), dt.datetime(2024, 3, 5, 20)
 
@@ -45,7 +46,7 @@ def test_interrupted_replacement(spark, workdir, monkeypatch):
 def test_uncommitted_change_is_not_read(spark, workdir):
     root = os.path.join(workdir, "table")
     ct.append_snapshot(spark, rows(spark, (1, 10.0, MORNING)), root)
-    change = ct.current_path(spark, root) + ct.CHANGES + "/half"
+    change = ct.current_path(spark, root) + CHANGES + "/half"
     ct.with_partitions(rows(spark, (1, 99.0, MORNING))).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(change)
     assert prices(ct.read_catalog(spark, root)) == [(1, 10.0, MORNING)]
