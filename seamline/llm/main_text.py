@@ -1,7 +1,8 @@
 """The main text of web pages, without what a site repeats around it.
 
 Menus, notices and adverts recur on many pages of a site, articles do not. Every
-element's subtree is reduced to a hash of its tag and text; Spark counts on how many
+element's subtree, and every paragraph outside an article or main element, is reduced to a
+hash of its text; Spark counts on how many
 different pages of a host each hash occurs; subtrees that recur on a fair share of them,
 with different text around them, are cut out of that host's pages.
 Elements whose tag, role or class says that they are not part of the article go too,
@@ -28,7 +29,9 @@ from seamline.llm.frames import free_name, slices, stored, table, texts_of
 
 # A subtree belongs to a host's template if it recurs on this share of the host's different
 # pages, and if the text around it differs on at least so many of them and in this share.
+# On a small site half of its pages are enough, but never fewer than three.
 TEMPLATE_PAGES = 10
+FEWEST_PAGES = 3
 TEMPLATE_SHARE = 0.05
 DIFFERENT_AROUND = 1 / 3
 
@@ -46,11 +49,16 @@ SPACE = frozenset("br td th img input hr".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr blockquote pre figcaption caption".split())
 MAIN = ("article", "main")
 SIDE_TAGS = frozenset("head nav footer aside form menu dialog".split())
-# Words in a class, id or role that mark an element beside the article.
-SIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-                       "complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar "
-                       "navigation newsletter notice notices pagination popup promo promotion related replies search share "
-                       "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A class, id or role marks an element beside the article if it ends in one of these words,
+# as in post-comments, or begins with one and names what holds it, as in sidebar-left.
+COMMENTS = frozenset("comment comments disqus replies".split())
+SIDE_NAMES = COMMENTS | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookies footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion "
+    "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+HOLDERS = frozenset("area bar block box buttons container form inner left links list right section slot unit wrapper".split())
+# With one of these words before, the name tells what the article's own element has or lacks.
+QUALIFIERS = frozenset("has hide no show with without".split())
 
 
 # Bits of a hash that decide a draw.
@@ -66,6 +74,7 @@ class Element:
     tag: str
     first: int
     beside: bool
+    named: bool
     main: str | None
 
 
@@ -106,16 +115,19 @@ class Page:
         waiting = [(0, len(self.blocks), above[::-1], (math.inf, 0))]
         while waiting:
             first, end, children, around = waiting.pop()
-            draws, loose = [around, (math.inf, 0)], end
+            if first == end or not children and self.main[first]:
+                continue
+            draws, loose, before = [around, (math.inf, 0)], [], end
             for i in children:
                 start, stop, part = self.subtrees[i]
-                draws += [drawn(b, b + 1, _hash(self.blocks[b])) for b in range(stop, loose)]
                 draws.append(drawn(start, stop, part))
-                loose = start
-            if not children:
-                continue
-            draws += [drawn(b, b + 1, _hash(self.blocks[b])) for b in range(first, loose)]
-            best, second = sorted(draws)[:2]
+                loose += range(stop, before)
+                before = start
+            loose = {b: drawn(b, b + 1, _hash(self.blocks[b])) for b in [*loose, *range(first, before)]}
+            best, second = sorted([*draws, *loose.values()])[:2]
+            for b, draw in loose.items():
+                if not self.main[b] and 0 < 2 * (size[b + 1] - size[b]) <= size[-1]:
+                    found[draw[1]] = (second if draw == best else best)[1]
             for i in children:
                 start, stop, part = self.subtrees[i]
                 other = second if drawn(start, stop, part) == best else best
@@ -125,29 +137,36 @@ class Page:
         return found
 
     def text(self, template: set[int]) -> str:
-        cut = [False] * len(self.blocks)
+        cut = [bool(template) and not main and _hash(block) in template for block, main in zip(self.blocks, self.main)]
         for first, end, subtree in self.subtrees if template else ():
             if subtree in template:
                 cut[first:end] = [True] * (end - first)
-        inner = [b and not s for b, s in zip(self.main, self.beside)]
-        scope = next((m for m in MAIN if any(i and b == m for i, b in zip(inner, self.main))), None)
+        scope = next((m for m in MAIN if any(own == m and not beside for own, beside in zip(self.main, self.beside))), None)
         return "\n\n".join(block for block, beside, main, gone in zip(self.blocks, self.beside, self.main, cut)
                            if not gone and not beside and (scope is None or main == scope))
 
 
-def _is_beside(tag: str, attributes: str, main: str | None) -> bool:
-    if tag in SIDE_TAGS or tag == "header" and not main:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return any(part.lower() in SIDE_NAMES for part in _NAME_PARTS.findall(named))
+def _side_names(tag: str, attributes: str) -> set[str]:
+    """The words in an element's class, id or role that say it stands beside the article."""
+    found = set()
+    if attributes and tag not in ("html", "body", "main"):
+        for name in " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).split():
+            words = [part.lower() for part in _NAME_PARTS.findall(name)]
+            if words and words[-1] in SIDE_NAMES and not QUALIFIERS.intersection(words[:-1]):
+                found.add(words[-1])
+            elif words and words[-1] in HOLDERS and words[0] in SIDE_NAMES:
+                found.add(words[0])
+    return found
 
 
 def read_page(page: str) -> Page:
     """Read a page leniently: unclosed and stray tags are accepted, and a block of text
-    ends wherever a tag that isn't inline begins or ends."""
+    ends wherever a tag that isn't inline begins or ends.
+
+    An element that only its name puts beside the article stays if it holds most of the
+    page's text, unless the name speaks of comments."""
     out, words, open_, at = Page(), [], [], 0
+    named: list[tuple[int, int]] = []
 
     def end_block() -> None:
         text = " ".join(markup.unescape("".join(words)).split())
@@ -160,6 +179,8 @@ def read_page(page: str) -> Page:
     def close(depth: int) -> None:
         while len(open_) > depth:
             element = open_.pop()
+            if element.named:
+                named.append((element.first, len(out.blocks)))
             if element.tag not in ("html", "body") and element.first < len(out.blocks):
                 if element.tag in MAIN:
                     out.articles.add(len(out.subtrees))
@@ -188,14 +209,19 @@ def read_page(page: str) -> Page:
                 close(len(open_) - 1)
             above = open_[-1] if open_ else None
             main = above.main if above else None
-            beside = bool(above and above.beside) or _is_beside(tag, rest, main)
+            names = _side_names(tag, rest)
+            beside = bool(above and above.beside or tag in SIDE_TAGS or tag == "header" and not main or names & COMMENTS)
             if not rest.endswith("/"):
-                open_.append(Element(tag, len(out.blocks), beside, tag if tag in MAIN and main != "article" else main))
+                open_.append(Element(tag, len(out.blocks), beside, bool(names), main or (tag if tag in MAIN else None)))
         elif open_ and open_[-1].tag in PROSE:
             close(len(open_) - 1)
     words.append(page[at:])
     end_block()
     close(0)
+    sizes = [0 if beside else len(block) for block, beside in zip(out.blocks, out.beside)]
+    for first, end in named:
+        if 2 * sum(sizes[first:end]) <= sum(sizes):
+            out.beside[first:end] = [True] * (end - first)
     return out
 
 
@@ -214,7 +240,8 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
 
     Character references are decoded, white space within a block becomes one space, and
     blocks are joined by an empty line. A null or empty page has an empty text. Pages
-    without a host in their url form one site; equal pages of a host count once."""
+    without a host in their url form one site; equal pages of a host count once, and a site
+    with fewer than three different pages has no template."""
     host, key, cut = (free_name(pages, n) for n in ("host", "page_key", "template"))
     # Equal pages of a host lose the same subtrees, so a hash of both identifies the work.
     site = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -223,10 +250,12 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
         _subtrees, "host string, page_key long, subtree long, around long"), "subtrees")
     counts = stored(found.distinct().groupBy("host", "subtree")
                     .agg(F.count("*").alias("n"), F.count_distinct("around").alias("different"))
-                    .filter(F.col("subtree").isNull() | (F.col("different") >= template_pages)), "subtree-counts")
+                    .filter(F.col("subtree").isNull() | (F.col("different") >= min(FEWEST_PAGES, template_pages))), "subtree-counts")
     sites = counts.filter("subtree IS NULL").select("host", F.col("n").alias("pages"))
+    enough = F.least(F.lit(template_pages), F.greatest(F.lit(FEWEST_PAGES), F.col("pages") / 2))
     template = (counts.filter("subtree IS NOT NULL").join(sites, "host")
-                .filter((F.col("n") >= F.col("pages") * template_share) & (F.col("different") >= F.col("n") * DIFFERENT_AROUND))
+                .filter((F.col("n") >= F.col("pages") * template_share) & (F.col("different") >= enough)
+                        & (F.col("different") >= F.col("n") * DIFFERENT_AROUND))
                 .select("host", "subtree"))
     cuts = (found.join(template, ["host", "subtree"]).groupBy("page_key")
             .agg(F.collect_set("subtree").alias(cut)).withColumnRenamed("page_key", key))

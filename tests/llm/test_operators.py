@@ -261,3 +261,19 @@ def test_chat_round_trip(spark):
         assert (r.n_turns, r.loss_chars) == (len(turns), len(loss))
         assert r.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_articles_under_misleading_names(spark):
+    # Made-up pages. The first ones hold the article in an element whose name mentions something else.
+    story = "the story goes on " * 5
+    names = ["content no-sidebar", "share-enabled", "has-comments", "search-results", "ad-free", "sidebar"]
+    pages = [(i, f"http://{i}.example", f"<body><p>{'menu ' * 20}</p>" * (i < 5) + f"<div class='{name}'><p>{story}</p></div>") for i, name in enumerate(names)]
+    pages += [(10, "http://m.example", "<main><p>Lead</p><article>teaser</article></main><p>out</p>"),
+              (11, "http://m.example", f"<div><p>{story}</p><div class='sidebar-left'>x</div><div id=userComments>{story * 9}</div></div>")]
+    # A notice in a plain paragraph of a large site, and one in an element of a small site.
+    pages += [(100 + i, "http://large.example", f"<body><p>Read our news</p><div>{f'text {i} ' * 20}</div>") for i in range(40)]
+    pages += [(200 + i, "http://small.example", f"<body><div>Read our news</div><div>{f'text {i} ' * 20}</div>") for i in range(9)]
+    texts = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(story.strip() in texts[i] for i in range(len(names)))
+    assert texts[10] == "Lead\n\nteaser" and texts[11] == story.strip()
+    assert all(texts[n + i] == (f"text {i} " * 20).strip() for n, size in ((100, 40), (200, 9)) for i in range(size))
