@@ -41,7 +41,7 @@ CLAUSE_PENALTY = 8
 INNER_PENALTY = 24
 # Text that runs on for more tokens than this without a mark may be cut at every such step.
 INNER_STEP = 64
-CACHED_PARTS = 1_000_000
+CACHED_WORDS = 1_000_000
 JOINED_PARTS = 256
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -54,7 +54,8 @@ _UNUSUAL = re.compile("[\x1c-\x1f\u0130]")
 
 
 class WordTokenizer:
-    """A tokenizer that splits texts into words, with the ids of known words kept."""
+    """A tokenizer that splits texts into words, with the ids of known ones kept: words as white
+    space separates them, and the parts that some of these consist of."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -65,18 +66,21 @@ class WordTokenizer:
             self.cut_penalty[[i for t, i in self.tokenizer.get_vocab().items() if re.search(marks, t)]] = penalty
         self.ends_word = np.zeros(len(self.cut_penalty), bool)
         self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
-        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text, without special tokens."""
         unusual = {i: t for i, t in enumerate(texts) if _UNUSUAL.search(t)}
         split = [[] if i in unusual else
-                 _PARTS.findall(t if unicodedata.is_normalized("NFC", t) else unicodedata.normalize("NFC", t))
+                 (t if unicodedata.is_normalized("NFC", t) else unicodedata.normalize("NFC", t)).split()
                  for i, t in enumerate(texts)]
-        if len(self.parts) > CACHED_PARTS:
-            self.parts.clear()
-        self._learn(set(chain.from_iterable(split)).difference(self.parts))
-        ids = [np.frombuffer(b"".join(map(self.parts.__getitem__, ps)), "<u4") for ps in split]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        unseen = set(chain.from_iterable(split)).difference(self.words)
+        parts = {w: _PARTS.findall(w) for w in unseen if not w.isalpha()}
+        self._learn(unseen.difference(parts).union(*parts.values()).difference(self.words))
+        self.words.update((w, b"".join([self.words[p] for p in ps])) for w, ps in parts.items() if len(ps) > 1)
+        ids = [np.frombuffer(b"".join(map(self.words.__getitem__, ws)), "<u4") for ws in split]
         for i, found in zip(unusual, self._encode(list(unusual.values()))):
             ids[i] = found
         return ids
@@ -93,8 +97,8 @@ class WordTokenizer:
                 alone += group
                 continue
             ids = found.tobytes()
-            self.parts.update((p, ids[4 * a:4 * b]) for p, a, b in zip(group, [0, *ends], ends))
-        self.parts.update((p, found.tobytes()) for p, found in zip(alone, self._encode(alone)))
+            self.words.update((p, ids[4 * a:4 * b]) for p, a, b in zip(group, [0, *ends], ends))
+        self.words.update((p, found.tobytes()) for p, found in zip(alone, self._encode(alone)))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
