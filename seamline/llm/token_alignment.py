@@ -78,10 +78,9 @@ class TokenAligner:
                  for token, i in model["model"]["vocab"].items() if token not in special}
         self.bytes_encoder = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.piece_encoder = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        self.of_a = {i: token for token, i in ranks.items()}
         self.of_b = [self._piece_bytes(i) for i in range(self.piece_encoder.get_piece_size())]
-        self.width_a = np.zeros(max(self.of_a) + 1, np.int64)
-        self.width_a[list(self.of_a)] = [len(t) for t in self.of_a.values()]
+        self.width_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.width_a[list(ranks.values())] = [len(t) for t in ranks]
         self.width_b = np.array([len(t) for t in self.of_b])
         # Each id as text with the mark that follows it, inside its group and at the end.
         self.said_a = np.array([f"{i}{mark}" for mark in ",|" for i in range(len(self.width_a))], object)
@@ -95,13 +94,14 @@ class TokenAligner:
         """The alignment of a space and ``text``; nothing where a tokenizer changes the bytes."""
         given = f" {text}"
         a, b = self.bytes_encoder.encode_ordinary(given), self.piece_encoder.encode(text)
-        expected = given.encode()
-        if not text or b"".join(map(self.of_a.__getitem__, a)) != expected or b"".join(map(self.of_b.__getitem__, b)) != expected:
+        # The byte-level encoder keeps all bytes by its nature.
+        if not text or b"".join(map(self.of_b.__getitem__, b)) != given.encode():
             return NOTHING
         a, b = np.array(a), np.array(b)
         ends_a, ends_b = np.cumsum(self.width_a[a]), np.cumsum(self.width_b[b])
         # Between two neighbouring ends of either kind lies the overlap of one token of each.
-        cuts = np.union1d(ends_a, ends_b)
+        cuts = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        cuts = cuts[np.r_[True, cuts[1:] != cuts[:-1]]]
         links = a[np.searchsorted(ends_a, cuts)] << 32 | b[np.searchsorted(ends_b, cuts)]
         pairs, times = np.unique(links, return_counts=True)
         last_a, last_b = (ends_b[np.searchsorted(ends_b, ends_a)] == ends_a), (ends_a[np.searchsorted(ends_a, ends_b)] == ends_b)
