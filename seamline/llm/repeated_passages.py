@@ -29,8 +29,8 @@ WINDOW_WORDS = 20
 # Words in a minimiser.
 GROUP_WORDS = 3
 # Text held at a time by a task that cuts it, and words per bucket.
-BLOCK_BYTES = 16_000_000
-BUCKET_WORDS = 1_000_000
+BLOCK_BYTES = 8_000_000
+BUCKET_WORDS = 500_000
 # Word groups count as frequent from one in so many per shuffle partition.
 FREQUENT_PER_PARTITION = 20
 
@@ -70,7 +70,8 @@ def joined(hashes: np.ndarray, width: int) -> np.ndarray:
             rest = power[covered:]
             total = rest if total is None else mixed(total[:len(rest)] * _MIX + rest)
             covered += 1 << bit
-        power = mixed(power[:max(0, len(power) - (1 << bit))] * _MIX + power[1 << bit:])
+        if width >> bit > 1:
+            power = mixed(power[:max(0, len(power) - (1 << bit))] * _MIX + power[1 << bit:])
     return total
 
 
@@ -140,10 +141,11 @@ def _dealt(bucket: np.ndarray, block: Block, doc: np.ndarray, begin: np.ndarray,
     doc = doc[order]
     data = [None] * len(starts)
     if strings is not None:
-        data = [zstandard.compress(b"\n".join([strings[i] for i in some]), 1) for some in np.split(order, starts[1:])]
+        data = [zstandard.compress(b"\n".join([strings[i] for i in some]), 3) for some in np.split(order, starts[1:])]
+        end = end[:0]
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket[order][starts]), _lists(block.ids[doc], starts), _lists(block.marks[doc], starts),
-         _lists(begin[order], starts), _lists(end[order], starts), pa.array(data, pa.binary())],
+         _lists(begin[order], starts), _lists(end[order] if strings is None else end, np.minimum(starts, len(end))), pa.array(data, pa.binary())],
         ["bucket", "ids", "marks", "begins", "ends", "strings"])
 
 
@@ -237,7 +239,7 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     total = (groups.filter("word_group IS NULL").first() or {"n": 0})["n"]
     # At most `share` groups can be that frequent.
     frequent = np.array([r[0] for r in groups.filter(F.col("word_group").isNotNull() & (F.col("n") > total / share)).collect()], np.int64)
-    buckets = max(4 * partitions, total // BUCKET_WORDS)
+    buckets = max(8 * partitions, total // BUCKET_WORDS)
     return (docs.mapInArrow(partial(_cut, length=length, frequent=np.sort(frequent.view(np.uint64)), buckets=buckets), STRINGS)
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(_find, length=length), SPANS))
 
@@ -268,7 +270,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document, which each of them returns; different texts under one id are told apart. Ids must
     be integers. Other columns are not looked at."""
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    given = given.select("doc_id", F.xxhash64("text").alias("mark"), "text")
+    given = given.select("doc_id", F.hash("text").cast("long").alias("mark"), "text")
     spans = (repeated_spans(given, length).groupBy("id", "mark")
              .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")))
     marked = given.join(spans.hint("shuffle_hash"), (F.coalesce(given["doc_id"], F.lit(LAST_ID)) == spans["id"])
