@@ -17,6 +17,7 @@ to executors by value (see ``seamline.sources.pages``).
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -269,10 +270,10 @@ LAYOUT_CARD_TYPE = pa.struct([("product_code", pa.string()), ("product_name", pa
                               ("price_text", pa.string())])
 
 
-def layout_cards(html: str, layout: dict) -> list[dict]:
-    """The product cards of a category page, found with the selectors of its layout."""
+def layout_cards(page: Element, layout: dict) -> list[dict]:
+    """The product cards of a parsed category page, found with the selectors of its layout."""
     cards = []
-    for el in select(parse(html), layout["card_tag"], layout["card_class"]):
+    for el in select(page, layout["card_tag"], layout["card_class"]):
         name = first(el, layout["name_tag"], layout["name_class"])
         price = first(el, layout["price_tag"], layout["price_class"])
         cards.append({
@@ -287,7 +288,23 @@ def layout_batches(batches, keep: list[str]):
     """mapInArrow body: replace ``html`` and ``layout`` by the page's ``cards``; a page
     without a layout has none."""
     for batch in batches:
-        cards = [layout_cards(html, layout) if layout else []
+        cards = [layout_cards(parse(html), layout) if layout else []
                  for html, layout in zip(batch["html"].to_pylist(), batch["layout"].to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [*(batch[k] for k in keep), pa.array(cards, pa.list_(LAYOUT_CARD_TYPE))], [*keep, "cards"])
+
+
+def complete_cards_batches(batches, layouts: dict[int, dict], number: str):
+    """mapInArrow body: for each page and layout, how many of the cards that the layout finds
+    have a code, a name and a price that matches ``number``. A page is parsed once."""
+    for batch in batches:
+        rows = []
+        for page_id, recorded, html in zip(*(batch[k].to_pylist() for k in ("page_id", "layout_id", "html"))):
+            page = parse(html)
+            for layout_id, layout in layouts.items():
+                complete = sum(1 for c in layout_cards(page, layout) if c["product_code"] is not None and c["product_name"]
+                               and c["price_text"] is not None and re.match(number, c["price_text"]))
+                rows.append((page_id, recorded, layout_id, complete))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                             ["page_id", "recorded_layout_id", "layout_id", "n_complete"])

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from seamline.functions import composition as comp
 from seamline.functions import text as T
 from seamline.operators.dedup import keep_last
 from seamline.plans import crawl
-from seamline.plans.cleaning import clean_catalog
+from seamline.plans.cleaning import CRAWL_ORDER, clean_catalog
 from seamline.schemas import CATALOG_COLUMNS, CATALOG_KEY
 from seamline.session import checkpoint_dir, scratch_path
 from seamline.sources import catalog_table as ct
@@ -141,6 +143,39 @@ def backfill_catalog(spark: SparkSession, data_dir: str, table_root: str | None
     return merged
 
 
+def with_named_shares(catalog: DataFrame, raw: DataFrame) -> DataFrame:
+    """The distinct rows of ``catalog`` with fibre shares by name, and ``shares_from``, the stamp
+    of the crawl that they come from.
+
+    An article's shares are read from its last main composition line in the latest crawl that is
+    not after the row, or else in its first crawl. An article that was never crawled keeps the
+    stored shares. A crawl counts once per article before rows are compared, so an article has
+    no more rows in one task than there are snapshots."""
+    lines = (raw.filter(F.col("composition_raw").isNotNull() & ~comp.is_part_line("composition_raw") & T.is_digits("product_id"))
+             .select(F.col("product_id").try_cast("long").alias("product_id"), T.parse_stamp("scrapy_datetime").alias("scrapy_datetime"),
+                     *CRAWL_ORDER, "composition_raw")
+             .filter(F.col("product_id").isNotNull() & F.col("scrapy_datetime").isNotNull()))
+    crawled = keep_last(lines, ["product_id", "scrapy_datetime"], CRAWL_ORDER, ["composition_raw"]).select(
+        "product_id", "scrapy_datetime", F.struct("scrapy_datetime", "composition_raw").alias("source"))
+    rows = catalog.select(*CATALOG_COLUMNS).distinct().withColumn("stored", F.lit(True))
+    article = Window.partitionBy("product_id")
+    until_now = article.orderBy("scrapy_datetime", F.col("stored").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    source = F.coalesce(F.last("source", ignorenulls=True).over(until_now), F.min("source").over(article))
+    matched = rows.unionByName(crawled, allowMissingColumns=True).withColumn("source", source).filter("stored")
+    shares = comp.named_shares("source.composition_raw")
+    return matched.select(*[F.coalesce(shares[c], F.col(c)).alias(c) if c in shares else F.col(c) for c in CATALOG_COLUMNS],
+                          F.col("source.scrapy_datetime").alias("shares_from"))
+
+
+def repair_shares(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Correct the fibre shares that old loads misread by position, and write the corrected
+    catalog as the table's next version."""
+    checkpoint_dir(spark)
+    repaired = with_named_shares(catalog_history(spark, data_dir), detail_rows(spark, data_dir)).checkpoint()
+    ct.replace_catalog(spark, repaired, _root(spark, table_root, "catalog"))
+    return repaired
+
+
 APPEND_SNAPSHOT_SQL = """
 SELECT *, CAST(scrapy_datetime AS DATE) AS snapshot_date FROM catalog_history
 """
