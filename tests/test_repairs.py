@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from seamline.plans import cleaning, loads, retailers
 from seamline.schemas import CATALOG, CATEGORY_PAGES, DETAIL_ROWS, LISTING_LAYOUTS
@@ -40,13 +41,20 @@ def test_repair_of_a_stored_catalog(spark, sf_small, workdir):
     root = os.path.join(workdir, "table")
     found = loads.repair_shares(spark, sf_small, root).collect()
     assert len(found) == catalog_history(spark, sf_small).distinct().count() == ct.read_catalog(spark, root).count()
-    # Where the article was crawled at that very time, the shares are those of the named cleaning.
-    named = {(r.product_id, r.scrapy_datetime): r for r in cleaning.clean_catalog(detail_rows(spark, sf_small), "named")
-             .filter("cotton IS NOT NULL").collect()}
-    same = [(r, named[r.product_id, r.scrapy_datetime]) for r in found if r.shares_from == r.scrapy_datetime
-            and (r.product_id, r.scrapy_datetime) in named]
-    assert same and all(r.cotton is not None for r in found)
-    assert sum(r.cotton == n.cotton for r, n in same) >= 0.95 * len(same)
+    crawls = {}
+    for r in sorted(detail_rows(spark, sf_small).select(*cleaning.CRAWL_ORDER, "composition_raw", "product_id", "scrapy_datetime").collect()):
+        if r.product_id and r.product_id.isdigit() and r.composition_raw and not re.match("(Pocket lining|Lining|Pocket): ", r.composition_raw):
+            crawls.setdefault(int(r.product_id), {})[dt.datetime.fromisoformat(r.scrapy_datetime)] = r.composition_raw
+    repaired = 0
+    for r in found:
+        stamps = sorted(crawls.get(r.product_id, ()))
+        nearest = max((s for s in stamps if s <= r.scrapy_datetime), default=min(stamps, default=None))
+        assert r.shares_from == nearest
+        if nearest:
+            tokens = re.findall(r"([^:,]+?) ([\d.]+)%", crawls[r.product_id][nearest])
+            assert abs(r.cotton - sum(float(n) for name, n in tokens if "cotton" in name.lower()) / 100) < 1e-9
+            repaired += 1
+    assert repaired > 100
 
 
 def test_layouts_are_recognised(spark):
