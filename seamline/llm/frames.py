@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from seamline.session import scratch_path
+from seamline.sources.changes import filesystem
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept(df: Callable[[], DataFrame], spark: SparkSession, folder: str) -> DataFrame:
+    """What ``df()`` returns, written to ``folder`` and read back; if an earlier run has finished
+    that, its table is read instead. An unfinished one is left alone."""
+    fs, path = filesystem(spark, folder)
+    tables = [status.getPath().toString() for status in fs.listStatus(path)] if fs.exists(path) else []
+    done = [t for t in tables if fs.exists(filesystem(spark, f"{t}/_SUCCESS")[1])]
+    if not done:
+        done = [f"{folder}/{uuid.uuid4().hex}"]
+        df().write.parquet(done[0])
+    return spark.read.parquet(done[0])
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, lengthened until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

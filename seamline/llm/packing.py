@@ -182,7 +182,7 @@ class Packer:
             while room:
                 doc_id, start, total, ids = held.popleft()
                 piece, rest = ids[:room], ids[room:]
-                yield (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), total, self.sequence, offset)
+                yield (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), total, self.sequence, offset, piece)
                 offset, room = offset + len(piece), room - len(piece)
                 if len(rest):
                     held.appendleft((doc_id, start + len(piece), total, rest))
@@ -192,13 +192,19 @@ class Packer:
         self.n_held -= before
 
 
-def _pack_partition(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[pa.RecordBatch]:
+def _pack_partition(batches: Iterator[pa.RecordBatch], path: str, length: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     words = tokenizer(path)
     packer = Packer(words.cut_penalty, TaskContext.get().partitionId() << 36, length)
     names = [field.split()[0] for field in PIECES.split(", ")]
 
     def rows(pieces: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces)], names)
+        *numbers, ids = zip(*pieces)
+        columns = [pa.array(c, pa.int64()) for c in numbers]
+        if not with_ids:
+            return pa.RecordBatch.from_arrays(columns, names)
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+        return pa.RecordBatch.from_arrays([*columns, ids], [*names, "ids"])
 
     for batch in slices(batches, 128):
         pieces = []
@@ -211,16 +217,18 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], path: str, length: int) -
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-         length: int = SEQUENCE_TOKENS) -> DataFrame:
+         length: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Where each part of each document lies in sequences of at most ``length`` tokens.
 
     One row per piece: the document, the tokens before the piece, its length and the
     CRC-32 of its ids, the document's tokens with the closing one, the sequence and
-    the place in it. A null or empty text is one closing token. Documents stay in the
+    the place in it; ``with_ids`` adds the ids themselves, so that the pieces of a sequence in
+    the order of ``offset`` are what to train on. A null or empty text is one closing token. Documents stay in the
     order of their partition and are not shuffled; rows with the same id are packed
-    each for itself. ``length`` must be a power of two."""
+    each for itself. Document ids must be integers or null, and ``length`` a power of two."""
     return docs.select(id_col, text_col).mapInArrow(
-        partial(_pack_partition, path=tokenizer_path, length=length), PIECES)
+        partial(_pack_partition, path=tokenizer_path, length=length, with_ids=with_ids),
+        PIECES + ", ids array<int>" * with_ids)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
