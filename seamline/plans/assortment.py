@@ -336,15 +336,25 @@ FROM v GROUP BY product_id, version, product_name, color_name, fit, product_pric
 VERSIONED = ["product_name", "color_name", "fit", "product_price", "product_category"]
 
 
+def _first_of_ties() -> list[Column]:
+    """Which of several rows of one article and snapshot counts."""
+    return [F.col("product_price").desc_nulls_last(),
+            *[F.col(c).asc_nulls_last() for c in ("color_name", "product_name", "fit", "style_id", "color_id",
+                                                  "product_category")]]
+
+
+def current_articles(catalog: DataFrame) -> DataFrame:
+    """The row of each article in the last snapshot that lists it."""
+    last = Window.partitionBy("product_id").orderBy(F.col("scrapy_datetime").desc(), *_first_of_ties())
+    return catalog.withColumn("n", F.row_number().over(last)).filter(F.col("n") == 1).drop("n")
+
+
 def versions(catalog: DataFrame) -> DataFrame:
     """The periods in which an article's name, colour, fit, price and category stayed the
     same, for lookups as of a moment. A snapshot that omits the article ends no period.
 
     The windows over an article hold one row per snapshot."""
-    one = Window.partitionBy("product_id", "scrapy_datetime").orderBy(
-        F.col("product_price").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in ("color_name", "product_name", "fit", "style_id", "color_id",
-                                              "product_category")])
+    one = Window.partitionBy("product_id", "scrapy_datetime").orderBy(*_first_of_ties())
     rows = catalog.withColumn("n", F.row_number().over(one)).filter(F.col("n") == 1)
     in_time = Window.partitionBy("product_id").orderBy("scrapy_datetime")
     now = F.struct(*VERSIONED)

@@ -1,7 +1,11 @@
-"""Planning a design of one's own: the materials it needs and the price it can ask."""
+"""Planning a range of one's own: the materials of a design, the price it can ask, and the
+colours to start with."""
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +13,10 @@ from pyspark.sql.window import Window
 
 from seamline.functions import text as T
 from seamline.functions.composition import FIBRES
+from seamline.plans.assortment import current_articles
 from seamline.plans.market import history
-from seamline.sources.tables import detail_rows
+from seamline.session import checkpoint_dir
+from seamline.sources.tables import catalog_history, detail_rows
 
 MATERIAL = r"^\s*(\S.*?)\s+(\d+(?:\.\d+)?)%\s*$"
 SAME_MATERIAL = {"elasterell-p": "elasterell", "recycled cotton": "cotton"}
@@ -137,3 +143,35 @@ def fitted_prices(rows: DataFrame) -> DataFrame:
 def price_for_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested price of a design, from what competitors charged over the whole history."""
     return fitted_prices(history(spark, data_dir, ["product_category", "fit", *FIBRES, "product_price"]))
+
+
+def color_steps(catalog: DataFrame) -> DataFrame:
+    """Per fit, the order of adding colours that each time meets the most styles on offer
+    that have none of the colours chosen before.
+
+    Styles with the same colours are counted together. Each step is a distributed count for
+    all fits at once, so there are as many jobs as the longest list has colours."""
+    checkpoint_dir(catalog.sparkSession)
+    left = (current_articles(catalog).filter(F.col("color_name").isNotNull())
+            .groupBy("fit", "style_id").agg(F.array_sort(F.collect_set("color_name")).alias("colors"))
+            .groupBy("fit", "colors").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    steps = []
+    for step in count(1):
+        offered = left.select("fit", "n", F.explode("colors").alias("color_name")).groupBy("fit", "color_name").agg(F.sum("n").alias("met"))
+        best = F.min(F.struct((-F.col("met")).alias("minus_met"), "color_name"))
+        steps.append(offered.groupBy("fit").agg(best.alias("best")).select(
+            "fit", F.lit(step).alias("step"), F.col("best.color_name").alias("color_name"), (-F.col("best.minus_met")).alias("n_new"))
+            .checkpoint())
+        if steps[-1].isEmpty():
+            break
+        chosen = steps[-1].select(F.col("fit").alias("chosen_fit"), "color_name")
+        left = (left.join(chosen, F.col("fit").eqNullSafe(F.col("chosen_fit")) & ~F.array_contains("colors", F.col("color_name")))
+                .select("fit", "colors", "n").checkpoint())
+    of_fit = Window.partitionBy("fit")
+    share = F.sum("n_new").over(of_fit.orderBy("step")) / F.sum("n_new").over(of_fit)
+    return reduce(DataFrame.union, steps).withColumn("share_met", share)
+
+
+def launch_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which colours a first range should have, and how many, per type of jeans."""
+    return color_steps(catalog_history(spark, data_dir))
