@@ -2,8 +2,8 @@
 
 Fixed forms come first. They also serve as seeds for finding numbers and addresses written
 in other forms: the word and the two words in front of a seed are patterns, other numbers
-or written-out addresses after the same words are their instances. Confidence travels over this graph for a few rounds: a pattern is
-worth what its instances are worth, and a number what its patterns are worth. A number
+or written-out addresses after the same words are their instances. Confidence travels over this
+graph until it settles: a pattern is worth what its instances are worth, and a number what its patterns are worth. A number
 or address behind a pattern with enough different seeds and high confidence is personal
 data too.
 """
@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from seamline.llm.frames import free_name, stored, table
 
@@ -45,10 +46,14 @@ _FAMILIES = (0, 1, 2, 2, 2, 0, 1)
 # The two words before an identifier, and the last one alone.
 _LEADS = (r"([^\s]{1,40}\s+[^\s]{1,40})\s*$", r"([^\s]{1,40})\s*$")
 
-ROUNDS = 3
+# Confidence has settled when no pattern gains more than this in a round.
+SETTLED = 0.01
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.7
-_FOUND = "array<struct<start:int,end:int,value:string>>"
+# Characters in front of an identifier that hold its leads, and how many matches are listed at a time,
+# as an array is copied whenever it grows.
+BEFORE, AT_ONCE = 82, 256
+_FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def _valid(kind: str) -> Callable[[Column], Column]:
@@ -64,8 +69,8 @@ def _is_valid(kind: str, value: Column) -> Column:
 
 
 def find_forms(df: DataFrame, text_col: str, into: str) -> DataFrame:
-    """``df`` with one array column ``{into}_{kind}`` of start, end and value for each kind
-    and each of the candidates. Places are characters from 0; ends are exclusive."""
+    """``df`` with one array column ``{into}_{kind}`` for each kind and each of the
+    candidates: start, end, value and the text before. Places are characters from 0; ends are exclusive."""
     text = free_name(df, f"{into}_text")
     df = df.withColumn(text, F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")))
     digits = free_name(df, f"{into}_digits")
@@ -78,22 +83,28 @@ def find_forms(df: DataFrame, text_col: str, into: str) -> DataFrame:
         df = df.withColumn(gaps, F.when(F.size(matches) > 0, F.split(text, form, -1)))
         # Matches and the gaps between them take turns, so a running length gives the places.
         df = df.withColumn(found, F.when(F.size(matches) > 0, F.expr(f"""
-            aggregate({matches}, named_struct('n', 0, 'at', 0, 'found', cast(array() AS {_FOUND})),
-                (a, m) -> named_struct('n', a.n + 1, 'at', a.at + length({gaps}[a.n]) + length(m),
-                    'found', concat(a.found, array(named_struct('start', a.at + length({gaps}[a.n]),
-                        'end', a.at + length({gaps}[a.n]) + length(m), 'value', m)))), a -> a.found)"""))
+            aggregate(sequence(0, cast((size({matches}) - 1) div {AT_ONCE} AS int)),
+                array(named_struct('at', 0, 'tail', '', 'found', cast(array() AS {_FOUND}))),
+                (parts, part) -> concat(parts, array(aggregate(slice({matches}, part * {AT_ONCE} + 1, {AT_ONCE}),
+                    named_struct('n', part * {AT_ONCE}, 'at', element_at(parts, -1).at, 'tail', element_at(parts, -1).tail,
+                        'found', cast(array() AS {_FOUND})),
+                    (a, m) -> named_struct('n', a.n + 1, 'at', a.at + length({gaps}[a.n]) + length(m),
+                        'tail', right(concat(a.tail, {gaps}[a.n], m), {BEFORE}),
+                        'found', concat(a.found, array(named_struct('start', a.at + length({gaps}[a.n]),
+                            'end', a.at + length({gaps}[a.n]) + length(m), 'value', m,
+                            'before', right(concat(a.tail, {gaps}[a.n]), {BEFORE}))))),
+                    a -> named_struct('at', a.at, 'tail', a.tail, 'found', a.found)))),
+                parts -> flatten(transform(parts, part -> part.found)))"""))
             .otherwise(F.expr(f"cast(array() AS {_FOUND})")))
         df = df.withColumn(found, F.filter(found, _valid(kind))).drop(matches, gaps)
     return df.drop(text, digits)
 
 
-def _with_leads(found: DataFrame, text_col: str) -> DataFrame:
+def _with_leads(found: DataFrame) -> DataFrame:
     """All identifiers of a row in one array, with the words before them."""
     def described(number: int) -> Callable[[Column], Column]:
         def of(x: Column) -> Column:
-            start = F.greatest(x["start"] - 82, F.lit(0))
-            before = F.substr(F.col(text_col), start + 1, x["start"] - start)
-            leads = F.array(*(F.lower(F.regexp_extract(before, lead, 1)) for lead in _LEADS))
+            leads = F.array(*(F.lower(F.regexp_extract(x["before"], lead, 1)) for lead in _LEADS))
             return F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end"),
                             leads.alias("leads"), F.lower(x["value"]).alias("value"))
         return of
@@ -106,8 +117,8 @@ def _family(kind: str) -> Column:
     return F.get(F.array(*map(F.lit, _FAMILIES)), F.col(kind))
 
 
-def confident_patterns(seen: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
-                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def confident_patterns(seen: DataFrame, min_seeds: int = MIN_SEEDS, min_confidence: float = MIN_CONFIDENCE,
+                       settled: float = SETTLED) -> DataFrame:
     """``(lead, family, kind, confidence)`` of the patterns that reveal identifiers, from
     ``seen(lead, value, kind)`` where kinds from 4 are candidates of unknown nature.
 
@@ -119,14 +130,30 @@ def confident_patterns(seen: DataFrame, rounds: int = ROUNDS, min_seeds: int = M
                 .filter(F.col("seeds") >= min_seeds))
     unknown = edges.filter(F.col("kind") >= len(KINDS)).select("lead", "family", "value")
     scored = patterns.withColumn("confidence", F.col("seeds") / (F.col("instances") + 1))
-    for _ in range(rounds):
+    # Confidence only grows and each pattern passes on less than it gets, so this ends.
+    while True:
         values = (unknown.join(scored.select("lead", "family", "kind", "confidence"), ["lead", "family"])
                   .groupBy("value", "family", "kind").agg(F.avg("confidence").alias("worth")))
         gained = unknown.join(values, ["value", "family"]).groupBy("lead", "family", "kind").agg(F.sum("worth").alias("gained"))
-        scored = stored(patterns.join(gained, ["lead", "family", "kind"], "left").withColumn(
+        before = scored.select("lead", "family", "kind", F.col("confidence").alias("before"))
+        scored = stored(patterns.join(gained, ["lead", "family", "kind"], "left").join(before, ["lead", "family", "kind"]).withColumn(
             "confidence", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / (F.col("instances") + 1))
-            .select("lead", "family", "kind", "confidence"), "pattern-scores")
-    return scored.filter(F.col("confidence") >= min_confidence)
+            .select("lead", "family", "kind", "confidence", "before"), "pattern-scores")
+        if scored.filter(F.col("confidence") > F.col("before") + settled).isEmpty():
+            return scored.filter(F.col("confidence") >= min_confidence).drop("before")
+
+
+def _free_candidates(found: DataFrame) -> DataFrame:
+    """One row per candidate that overlaps none of its text's fixed forms, which own what lies in them."""
+    fixed = F.col("x.kind") < len(KINDS)
+    text = Window.partitionBy("doc_id", "text_hash")
+    end_before = F.max(F.when(fixed, F.col("x.end"))).over(text.orderBy("x.start"))
+    start_after = F.min(F.when(fixed, F.col("x.start"))).over(text.orderBy(F.desc("x.start")))
+    return (found.filter(F.exists("found", lambda x: x["kind"] >= len(KINDS)))
+            .select("doc_id", "text_hash", F.explode("found").alias("x"))
+            .select("doc_id", "text_hash", "x", end_before.alias("end_before"), start_after.alias("start_after"))
+            .filter(~fixed & ~F.coalesce(F.col("end_before") > F.col("x.start"), F.lit(False))
+                    & ~F.coalesce(F.col("start_after") < F.col("x.end"), F.lit(False))))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,13 +163,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``kind`` is a place in ``KINDS``. Null and empty texts hold nothing. Rows that repeat a
     document have the same spans; documents under one id are told apart by their text."""
     given = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = _with_leads(find_forms(given, "text", "found"), "text")
+    found = _with_leads(find_forms(given, "text", "found"))
     found = stored(found.select("doc_id", F.xxhash64("text").alias("text_hash"), "found"), "identifiers")
-    each = found.filter(F.size("found") > 0).select("doc_id", "text_hash", "found", F.explode("found").alias("x"))
+    each = found.select(F.explode("found").alias("x"))
     patterns = confident_patterns(each.select(F.explode("x.leads").alias("lead"), "x.value", "x.kind"))
-    # A candidate inside a fixed form is that form's; only others can be new.
-    inside = F.exists("found", lambda y: (y["kind"] < len(KINDS)) & (y["start"] < F.col("x.end")) & (F.col("x.start") < y["end"]))
-    candidates = each.filter((F.col("x.kind") >= len(KINDS)) & ~inside).select(
+    candidates = _free_candidates(found).select(
         "doc_id", "text_hash", "x.start", "x.end", _family("x.kind").alias("family"), F.explode("x.leads").alias("lead"))
     new = (candidates.join(patterns, ["lead", "family"]).groupBy("doc_id", "text_hash", "start", "end")
            .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind")).groupBy("doc_id", "text_hash")
