@@ -155,6 +155,15 @@ def test_personal_data_in_unseen_forms(spark):
         "write to [EMAIL] today", "Phone: [PHONE]", "our server [IP] is up", "write to [EMAIL]", *new[4:]]
 
 
+def test_personal_data_of_a_text_full_of_numbers(spark):
+    # Made-up numbers; two of three are written in full.
+    parts = [f"call +49 30 1{i:06d} or" if i % 3 else f"call 030 1{i:06d} or" for i in range(1500)]
+    row = personal_data.find_personal_data(_docs(spark, [" ".join(parts), None])).filter("doc_id = 0").first()
+    starts = np.cumsum([0] + [len(p) + 1 for p in parts])[:-1] + 5
+    assert [s.start for s in row.base] == [n for i, n in enumerate(starts) if i % 3]
+    assert [(s.start, s.kind) for s in row.spans] == [(n, 3) for n in starts]
+
+
 def test_quality_rules_count_and_reject(spark):
     texts = _texts(6, 200, ["aa ", "b c ", "the ", "\n", "# ", "| ", "x y z u v "], 60) + [None, "", "word " * 30]
     rows = quality_rules.text_counts(_docs(spark, texts), "text", "found").collect()
@@ -212,6 +221,11 @@ def test_toxic_words_in_disguise(spark):
     clean = " ".join(rng.choice(words) for _ in range(40))
     assert model.probability(f"b@stard {clean} what a b@stard") >= 0.3 > model.probability(clean)
     plain = f"{clean} what a bastard"
+    for disguised in ("........".join("bastard"), "bast ard", "b4st ard."):
+        assert model.probability(f"{disguised} {clean} what a {disguised}") >= 0.3
+    marks = spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(600)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(_docs(spark, texts).withColumnsRenamed({"text": "body", "counts": "text"}), marks, "body")
+    assert kept.columns == ["doc_id", "body", "text", "votes"] and {r.doc_id % 4 for r in kept.collect()} == {0, 2, 3}
     for spaced in ("what a b a s t a r d", "what a b4s t a rd", "what a bas tar d"):
         assert model.features.of_text(f"{clean} {spaced}").tolist() == model.features.of_text(plain).tolist()
     assert model.features.of_token("ann@mail.example,") == model.features.of_token("ann mail example")
