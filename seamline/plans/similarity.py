@@ -1,12 +1,12 @@
 """Near-duplicate product pages by MinHash over 3-word shingles.
 
 Visible page text is tokenised and shingled with built-in expressions and
-each shingle hashed to 64 bits. A vectorised pandas UDF turns each page's
-hash set into a MinHash signature; pages with identical signatures are grouped,
-one signature per group is cut into bands, and groups sharing a band give
-candidate pairs (an equi-join on the band hash, never a cross join). Candidates are scored with their exact Jaccard similarity over
-the hash sets, so every reported value is exact; with 24 bands of 8 rows a
-pair at similarity 0.95 is missed with probability below 1e-11.
+each shingle hashed to 64 bits. A vectorised pandas UDF turns each
+hash set into a MinHash signature. Pages with the same set are one text from then on. Each
+text's signature is cut into bands, and texts sharing a band give candidate pairs (an equi-join
+on the band hash, never a cross join). Candidates are scored with their exact Jaccard similarity
+over the hash sets, so every reported value is exact, and last expanded to their pages; with 24
+bands of 8 rows a pair at similarity 0.95 is missed with probability below 1e-11.
 """
 
 from __future__ import annotations
@@ -43,38 +43,22 @@ def minhash_signature(col: F.Column) -> F.Column:
 
 def shingle_hashes(text: F.Column, k: int = 3) -> F.Column:
     """Distinct 64-bit hashes of the k-word shingles of lower-cased text."""
+    def hashes(words: F.Column) -> F.Column:
+        n = F.size(words)
+        starts = F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).when(n > 0, F.array(F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, k), " "))))
+
+    # As the element of an array the words are a value; as an expression each shingle would split the text anew.
     words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
-    n = F.size(words)
-    starts = F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).when(n > 0, F.array(F.lit(1)))
-    shingles = F.transform(starts, lambda i: F.array_join(F.slice(words, i, k), " "))
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct ``(page_a, page_b)`` pairs, page_a < page_b, that share a band.
-
-    Pages with the same whole signature are grouped first and only one
-    signature per group enters the band join, so a page fetched many times
-    does not multiply the band matches; pairs are then expanded to the pages
-    of the matched groups, and pages of one group pair with each other."""
-    members = sets.select("page_id", F.xxhash64("sig").alias("sig_key"))
-    reps = members.groupBy("sig_key").agg(F.min("page_id").alias("rep_id"))
-    rep_sigs = (sets.join(reps, sets["page_id"] == reps["rep_id"])
-                .select("sig_key", "sig"))
-    bands = rep_sigs.select("sig_key", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)) for b in range(BANDS)]))
-        .alias("band", "bucket"))
-    left = bands.select(F.col("sig_key").alias("ka"), "band", "bucket")
-    right = bands.select(F.col("sig_key").alias("kb"), "band", "bucket")
-    group_pairs = (left.join(right, ["band", "bucket"]).filter(F.col("ka") < F.col("kb"))
-                   .select("ka", "kb").distinct())
-    ma = members.select(F.col("page_id").alias("pa"), F.col("sig_key").alias("ka"))
-    mb = members.select(F.col("page_id").alias("pb"), F.col("sig_key").alias("kb"))
-    across = group_pairs.join(ma, "ka").join(mb, "kb").select(
-        F.least("pa", "pb").alias("page_a"), F.greatest("pa", "pb").alias("page_b"))
-    within = (ma.join(mb, ma["ka"] == mb["kb"]).filter(F.col("pa") < F.col("pb"))
-              .select(F.col("pa").alias("page_a"), F.col("pb").alias("page_b")))
-    return across.unionByName(within).distinct()
+    return F.transform(F.array(words), hashes)[0]
+
+
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Distinct pairs of ``text_id``, ``a < b``, of different texts that share a band."""
+    bands = texts.select("text_id", F.posexplode(F.array(*[
+        F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)) for b in range(BANDS)])).alias("band", "bucket"))
+    left, right = (bands.withColumnRenamed("text_id", name) for name in "ab")
+    return left.hint("merge").join(right, ["band", "bucket"]).filter("a < b").select("a", "b").distinct()
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
@@ -89,13 +73,23 @@ def near_duplicate_pages(spark: SparkSession, data_dir: str,
     pages = (crawl_pages(spark, data_dir).filter(is_ok())
              .filter(F.col("url").contains("/productpage.")))
     parsed = parse_pages(pages, ["page_id"], with_text=True)
-    sets = (parsed.select("page_id", shingle_hashes(F.col("page.visible_text")).alias("h"))
-            .filter(F.size("h") > 0))
     checkpoint_dir(spark)
-    sets = sets.withColumn("sig", minhash_signature(F.col("h"))).checkpoint(eager=True)
-    cand = candidate_pairs(sets)
-    ha = sets.select(F.col("page_id").alias("page_a"), F.col("h").alias("ha"))
-    hb = sets.select(F.col("page_id").alias("page_b"), F.col("h").alias("hb"))
-    scored = cand.join(ha, "page_a").join(hb, "page_b").select(
-        "page_a", "page_b", jaccard(F.col("ha"), F.col("hb")).alias("similarity"))
-    return scored.filter(F.col("similarity") >= threshold)
+    sets = (parsed.select("page_id", shingle_hashes(F.col("page.visible_text")).alias("h"))
+            .filter(F.size("h") > 0).withColumn("text_id", F.xxhash64(F.array_sort("h"))).checkpoint())
+    members = sets.select("page_id", "text_id")
+    texts = (sets.dropDuplicates(["text_id"]).select("text_id", "h")
+             .withColumn("sig", minhash_signature(F.col("h"))).checkpoint())
+    # Judged by the size of the compressed pages, the tables of these joins would seem small enough
+    # to go whole through the driver to every executor. Hence the hints.
+    hashes = texts.select("text_id", "h").hint("merge")
+    similar = (candidate_pairs(texts)
+               .join(hashes.withColumnsRenamed({"text_id": "a", "h": "ha"}), "a")
+               .join(hashes.withColumnsRenamed({"text_id": "b", "h": "hb"}), "b")
+               .select("a", "b", jaccard(F.col("ha"), F.col("hb")).alias("similarity"))
+               .filter(F.col("similarity") >= threshold))
+    ma, mb = (members.select(F.col("page_id").alias(f"p{x}"), F.col("text_id").alias(x)).hint("merge") for x in "ab")
+    across = similar.join(ma, "a").join(mb, "b").select(
+        F.least("pa", "pb").alias("page_a"), F.greatest("pa", "pb").alias("page_b"), "similarity")
+    within = ma.join(mb, (F.col("a") == F.col("b")) & (F.col("pa") < F.col("pb"))).select(
+        F.col("pa").alias("page_a"), F.col("pb").alias("page_b"), F.lit(1.0).alias("similarity"))
+    return across.unionByName(within)

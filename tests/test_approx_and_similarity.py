@@ -7,6 +7,7 @@ import itertools
 
 from seamline.functions import html as H
 from seamline.plans import graphs, market, similarity
+from seamline.schemas import CRAWL_PAGES
 from seamline.sources.tables import catalog_history, crawl_pages
 
 
@@ -98,3 +99,15 @@ def test_variant_components_against_union_find(spark, sf_small):
     got = {r.product_id: (r.component_id, r.component_size, r.same_style)
            for r in graphs.variant_components(spark, sf_small).collect()}
     assert got == want
+
+
+def test_pages_are_not_sent_whole_to_be_compared(spark, workdir):
+    """Pages made up for the test: two copies, one with another last word, and a long one."""
+    words = [f"w{i}" for i in range(200)]
+    texts = {3: words, 1: words, 2: [*words[:-1], "other"], 4: [f"x{i}" for i in range(20_000)]}
+    pages = [(i, 1, f"https://shop/productpage.{i}.html", "product", 200, None, f"<p>{' '.join(t)}</p>") for i, t in texts.items()]
+    spark.createDataFrame(pages, CRAWL_PAGES).write.parquet(f"{workdir}/crawl_pages.parquet")
+    found = similarity.near_duplicate_pages(spark, workdir)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    near = 197 / 199
+    assert sorted(map(tuple, found.collect())) == [(1, 2, near), (1, 3, 1.0), (2, 3, near)]
