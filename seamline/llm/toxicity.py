@@ -22,6 +22,8 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,6 @@ from seamline.llm.labels import fold, labelled_texts
 
 FOLDS, HELD_OUT = 4, 2
 TOXIC_FROM = 0.3
-# Labelled documents that the evidence is learnt from, at most.
-TRAINING_DOCUMENTS = 12_000
 CACHED_WORDS = 400_000
 BUCKETS = 1 << 18
 
@@ -321,49 +321,68 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, odds: float) -> np.ndarray:
     return np.log((toxic + SHRINK * odds) / (clean + SHRINK)) - np.log(odds)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = FOLDS, held_out: int = HELD_OUT,
-        rows: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn the character model from all ``docs`` and the evidence from a bounded
-    sample of labelled ones. Without labels of both kinds every text gets the same
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = FOLDS, held_out: int = HELD_OUT) -> ToxicityModel:
+    """Learn the character model from all ``docs`` and the evidence from all labelled ones
+    outside the held-out fold. Without labels of both kinds every text gets the same
     score, the smoothed share of toxic labels."""
-    sample = stored(labelled_texts(docs, labels, label, folds, held_out, rows), "labelled-texts")
-    features = WordFeatures(character_model(docs), vocabulary(sample))
+    labelled = stored(labelled_texts(docs, labels, label, folds, held_out), "labelled-texts")
+    features = WordFeatures(character_model(docs), vocabulary(labelled))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [features.of_text(t).tobytes() for t in texts_of(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({"features": found, "label": batch.column("label").cast(pa.int32())})
 
-    collected = sample.mapInArrow(extract, "features binary, label int").collect()
-    found = [np.frombuffer(row[0], np.int32) for row in collected]
-    truth = np.array([row[1] for row in collected], float)
-    return ToxicityModel(features, *_fit_evidence(found, truth))
+    return ToxicityModel(features, *_fit_evidence(stored(labelled.mapInArrow(extract, "features binary, label int"), "labelled-features")))
 
 
-def _fit_evidence(found: list[np.ndarray], truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    n_toxic, n_clean = truth.sum(), (1 - truth).sum()
-    odds = (n_toxic + 0.1) / (n_clean + 1)
+def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+    for batch in slices(batches):
+        for features, toxic in zip(batch.column("features").to_pylist(), batch.column("label").to_pylist()):
+            yield np.frombuffer(features, np.int32), toxic
+
+
+def _feature_counts(found: DataFrame) -> np.ndarray:
+    """In how many clean and toxic texts each feature occurs. At most one row for each
+    feature leaves a task or reaches the driver."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2 * BUCKETS), np.int64)
+        for features, toxic in _labelled_features(batches):
+            counts[toxic, features] += 1
+        seen = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_pydict({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+
+    summed = (found.mapInArrow(count, "feature long, clean long, toxic long")
+              .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
     counts = np.zeros((2, 2 * BUCKETS))
-    for features, toxic in zip(found, truth.astype(int)):
-        counts[toxic, features] += 1
+    counts[:, summed["feature"].to_numpy()] = summed["clean"].to_numpy(), summed["toxic"].to_numpy()
+    return counts
+
+
+def _fit_evidence(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Evidence of each feature, and the weights of a text's summary, from ``found(features, label)``."""
+    n_texts = dict(found.groupBy("label").count().collect())
+    n_clean, n_toxic = n_texts.get(0, 0), n_texts.get(1, 0)
+    odds = (n_toxic + 0.1) / (n_clean + 1)
+    counts = _feature_counts(found)
     weights = np.zeros(2 * STRONGEST + 5)
     weights[-1] = np.log(odds)
     if n_toxic and n_clean:
-        # A text must not be its own evidence, so its label is taken out of the counts.
-        summaries = np.stack([_summary(_evidence(counts[1, f] - y, counts[0, f] - (1 - y), odds), np.searchsorted(f, BUCKETS))
-                              for f, y in zip(found, truth)])
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A text must not be its own evidence, so its label is taken out of the counts.
+            for batch in slices(batches):
+                rows = [(_summary(_evidence(counts[1, f] - y, counts[0, f] - (1 - y), odds), np.searchsorted(f, BUCKETS))[:-1], float(y))
+                        for f, y in _labelled_features([batch])]
+                yield pa.RecordBatch.from_pydict({"summary": [r[0] for r in rows], "label": [r[1] for r in rows], "weight": [1.0] * len(rows)})
+
         # Texts that hold no evidence at all, such as empty ones, are examples of clean ones.
-        silent = 10 + len(truth) // 20
-        summaries = np.concatenate([summaries, np.tile(_summary(np.empty(0), 0), (silent, 1))])
-        truth = np.concatenate([truth, np.zeros(silent)])
-        scale = summaries.std(0) + 1e-9
-        scale[-1] = 1
-        x, w = summaries / scale, weights * 1.0
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            slope = x.T @ (p - truth) + w
-            w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
-        weights = w / scale
+        silent = 10.0 + (n_clean + n_toxic) // 20
+        schema = "summary array<double>, label double, weight double"
+        nothing = found.sparkSession.createDataFrame([(_summary(np.empty(0), 0)[:-1].tolist(), 0.0, silent)], schema)
+        examples = stored(found.mapInArrow(summarise, schema).unionByName(nothing), "evidence-summaries")
+        model = LogisticRegression(featuresCol="x", weightCol="weight", regParam=1 / (n_clean + n_toxic + silent)).fit(
+            examples.withColumn("x", array_to_vector("summary")))
+        weights = np.array([*model.coefficients, model.intercept])
     return _evidence(counts[1], counts[0], odds).astype(np.float32), weights
 
 

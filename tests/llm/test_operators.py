@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from seamline.llm import (bpe, chat, labels, main_text, packing, personal_data, quality_model, quality_rules, simhash,
                           toxicity, vector_dedup)
@@ -211,6 +212,15 @@ def test_classifiers_on_held_out_texts(spark):
     assert toxicity.fit(docs, marks.limit(0)).probability("any") < 1
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    """Of 12,040 labelled texts, made up for the test, the last by the hash of their ids hold the only toxic word."""
+    ids = [r.doc_id for r in spark.range(17_000).withColumnRenamed("id", "doc_id").filter(labels.fold("doc_id", toxicity.FOLDS) != toxicity.HELD_OUT)
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(12_040).collect()]
+    docs = spark.createDataFrame([(d, "you zorgon" if i >= 12_000 else "fine words") for i, d in enumerate(ids)], "doc_id long, text string")
+    model = toxicity.fit(docs, docs.select("doc_id", F.col("text").contains("zorgon").cast("int").alias("toxic")))
+    assert model.probability("a zorgon") >= toxicity.TOXIC_FROM > model.probability("fine words")
+
+
 def test_toxic_words_in_disguise(spark):
     # Made-up texts; every fourth one is abusive.
     rng = random.Random(9)
