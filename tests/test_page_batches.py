@@ -21,3 +21,8 @@ def _handed_on_in_parts(batches):
 
 def test_category_pages():
     _handed_on_in_parts(H.layout_batches([_batch(layout=[None] * PAGES)], ["page_id"]))
+
+
+def test_crawl_pages():
+    _handed_on_in_parts(H.page_batches([_batch()], ["page_id"], with_text=False))
+    _handed_on_in_parts(H.select_batches([_batch()], "h1", None, None))
