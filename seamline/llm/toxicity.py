@@ -4,10 +4,11 @@ Abusive words are often written with digits, signs, gaps or stretched letters. S
 spelling is read as a lattice of the letters that each sign may stand for, and a
 Viterbi search finds the reading that a character model of the corpus finds most
 likely. In a row of short pieces the search also chooses which gaps divide words, by how
-common the words are in labelled documents; longer pieces are put together where they
-make up a word of these documents that is likelier than the pieces. The restored words are then compared with evidence from labelled documents:
-how much more often a word, or the start of one, occurs in toxic texts. A logistic
-model turns the strongest evidence of a text into a probability.
+common the words are in the corpus; longer pieces are put together where they make up a
+word of the corpus that is likelier than the pieces. The restored words are then compared
+with evidence from labelled documents: how much more often a word, or the start of one,
+occurs in toxic texts. A logistic model turns the strongest evidence of a text into a
+probability.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ JOIN_COST = 0.5
 UNKNOWN_COST = 4.0
 # Pieces that cost less, about one word in a thousand, are words; a row is searched if it holds any other.
 COMMON_COST = 7.0
-VOCABULARY = 100_000
+# A word is known if it is at least one in so many words of all texts; rarer ones are judged by their letters.
+KNOWN_IN = 1_000_000
 LONGEST_WORD = 24
 READINGS = 64
 # Rows of pieces up to this length are remembered with their reading.
@@ -56,6 +58,7 @@ _CLASSES = 28
 _EDGE, _OTHER = 0, 27
 _AROUND = ".,;:!?\"'()-"
 _WORDS = re.compile(r"[^\W\d_]+")
+_QUOTED_WORDS = re.compile(r"(?:[^\W\d_]|['’])+")
 _DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+(€£._*\-~^].*[^\W\d_]|[\d@$!|(€£][^\W\d_]|[^\W\d_][\d@$][\d@$!|]*$|([^\W\d_])\1\1")
 _EMAIL = re.compile(r"[\w.+%-]@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2}")
 # Pieces of up to three characters in a row.
@@ -134,12 +137,31 @@ def _unchained(chain: tuple | None) -> list[str]:
     return out[::-1]
 
 
-def vocabulary(texts: DataFrame) -> dict[str, float]:
-    """Costs of the most frequent words of ``texts(text)``."""
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}'’]+")).alias("word")).filter("word <> ''")
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
-    total = sum(n for _, n in counts)
-    return {word: float(np.log(total / n)) for word, n in counts}
+def vocabulary(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
+    """Costs of the words that make up at least one in ``KNOWN_IN`` of all texts' words, so that
+    there are at most as many, however large the corpus is."""
+    def summed(tokens: Counter) -> pa.RecordBatch:
+        words: Counter = Counter()
+        for token, n in tokens.items():
+            for word in _QUOTED_WORDS.findall(token):
+                words[word] += n
+        return pa.RecordBatch.from_pydict({"word": pa.array([w.encode("utf-8", "replace") for w in words], pa.binary()).cast(pa.string()),
+                                           "n": pa.array(words.values(), pa.int64())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens: Counter = Counter()
+        for batch in slices(batches):
+            for text in texts_of(batch.column(0)):
+                tokens.update(text.lower().split())
+            if len(tokens) > CACHED_WORDS:
+                yield summed(tokens)
+                tokens.clear()
+        yield summed(tokens)
+
+    counts = stored(docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    known = counts.filter(F.col("n") * KNOWN_IN >= total).toArrow()
+    return dict(zip(known["word"].to_pylist(), np.log(total / known["n"].to_numpy()).tolist()))
 
 
 def word_cost(word: str, costs: np.ndarray, words: dict[str, float]) -> float:
@@ -322,11 +344,11 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, odds: float) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = FOLDS, held_out: int = HELD_OUT) -> ToxicityModel:
-    """Learn the character model from all ``docs`` and the evidence from all labelled ones
-    outside the held-out fold. Without labels of both kinds every text gets the same
+    """Learn the character model and the vocabulary from all ``docs`` and the evidence from all
+    labelled ones outside the held-out fold. Without labels of both kinds every text gets the same
     score, the smoothed share of toxic labels."""
     labelled = stored(labelled_texts(docs, labels, label, folds, held_out), "labelled-texts")
-    features = WordFeatures(character_model(docs), vocabulary(labelled))
+    features = WordFeatures(character_model(docs), vocabulary(docs))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -221,6 +221,13 @@ def test_toxicity_is_learnt_from_every_labelled_text(spark):
     assert model.probability("a zorgon") >= toxicity.TOXIC_FROM > model.probability("fine words")
 
 
+def test_known_words_are_counted_in_all_texts(spark):
+    """Also in those without a label. The texts are made up for the test."""
+    docs = _docs(spark, ["Rain, and rain;", "it's rain", "and"])
+    words = toxicity.fit(docs, spark.createDataFrame([(2, 0)], "doc_id long, toxic int")).features.words
+    assert {w: round(6 / np.exp(cost)) for w, cost in words.items()} == {"rain": 3, "and": 2, "it's": 1}
+
+
 def test_toxic_words_in_disguise(spark):
     # Made-up texts; every fourth one is abusive.
     rng = random.Random(9)
