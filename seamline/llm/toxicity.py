@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -60,9 +61,10 @@ _AROUND = ".,;:!?\"'()-"
 _WORDS = re.compile(r"[^\W\d_]+")
 _QUOTED_WORDS = re.compile(r"(?:[^\W\d_]|['’])+")
 _DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+(€£._*\-~^].*[^\W\d_]|[\d@$!|(€£][^\W\d_]|[^\W\d_][\d@$][\d@$!|]*$|([^\W\d_])\1\1")
+_STRETCHED = re.compile(r"([^\W\d_])\1\1")
 _EMAIL = re.compile(r"[\w.+%-]@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2}")
-# Pieces of up to three characters in a row.
-_PIECES = re.compile(r"(?<!\S)\S{1,3}(?:\s+\S{1,3})+(?!\S)")
+# Up to this length, pieces in a row may be letters of one word.
+SHORT = 3
 
 
 def _class_table() -> np.ndarray:
@@ -75,6 +77,7 @@ def _class_table() -> np.ndarray:
 
 
 _CLASS_OF = _class_table()
+_CLASS_OF_LETTER = {chr(code): int(known) for code, known in enumerate(_CLASS_OF)}
 
 
 def _classes(text: str) -> np.ndarray:
@@ -82,7 +85,7 @@ def _classes(text: str) -> np.ndarray:
     return np.where(codes < 0x250, _CLASS_OF[np.minimum(codes, 0x24F)], _OTHER).astype(np.int32)
 
 
-def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+def character_model(docs: DataFrame, text_col: str = "text") -> list[list[list[float]]]:
     """Costs (negative logarithms) of a character after two others, counted over all
     texts. At most 28^3 counts leave a task or reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +101,7 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     for gram, n in counted:
         counts[gram] += n
     counts = counts.reshape(_CLASSES, _CLASSES, _CLASSES)
-    return -np.log(counts / counts.sum(2, keepdims=True))
+    return (-np.log(counts / counts.sum(2, keepdims=True))).tolist()
 
 
 def _readings(sign: str, n: int) -> list[tuple[str, float]]:
@@ -109,7 +112,7 @@ def _readings(sign: str, n: int) -> list[tuple[str, float]]:
     return options + ([("", LOOKALIKE_COST)] if sign in FILLERS or not options else [])
 
 
-def restore(word: str, costs: np.ndarray) -> str:
+def restore(word: str, costs: list) -> str:
     """The most likely plain spelling of a disguised word."""
     # For the last two characters read: the cost, and the letters so far as a chain.
     paths: dict = {(_EDGE, _EDGE): (0.0, None)}
@@ -120,12 +123,12 @@ def restore(word: str, costs: np.ndarray) -> str:
             for letters, extra in options:
                 x, y, total = a, b, cost + extra
                 for letter in letters:
-                    z = int(_CLASS_OF[ord(letter)]) if ord(letter) < 0x250 else _OTHER
-                    x, y, total = y, z, total + costs.item(x, y, z)
+                    z = _CLASS_OF_LETTER.get(letter, _OTHER)
+                    x, y, total = y, z, total + costs[x][y][z]
                 if total < reached.get((x, y), (np.inf,))[0]:
                     reached[x, y] = (total, (before, letters) if letters else before)
         paths = reached
-    return "".join(_unchained(min(((cost + costs.item(a, b, _EDGE), chain) for (a, b), (cost, chain) in paths.items()),
+    return "".join(_unchained(min(((cost + costs[a][b][_EDGE], chain) for (a, b), (cost, chain) in paths.items()),
                                   key=lambda p: p[0])[1]))
 
 
@@ -164,7 +167,7 @@ def vocabulary(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
     return dict(zip(known["word"].to_pylist(), np.log(total / known["n"].to_numpy()).tolist()))
 
 
-def word_cost(word: str, costs: np.ndarray, words: dict[str, float]) -> float:
+def word_cost(word: str, costs: list, words: dict[str, float]) -> float:
     """What a word costs by its frequency or, if ``words`` lacks it, by the character model."""
     if not word:
         return 0.0
@@ -172,16 +175,21 @@ def word_cost(word: str, costs: np.ndarray, words: dict[str, float]) -> float:
         return words[word]
     x, y, total = _EDGE, _EDGE, UNKNOWN_COST
     for letter in word + " ":
-        z = int(_CLASS_OF[ord(letter)]) if ord(letter) < 0x250 else _OTHER
-        x, y, total = y, z, total + costs.item(x, y, z)
+        z = _CLASS_OF_LETTER.get(letter, _OTHER)
+        x, y, total = y, z, total + costs[x][y][z]
     return total
 
 
-def join_pieces(row: str, costs: np.ndarray, words: dict[str, float]) -> str:
+def join_pieces(row: str, costs: list, words: dict[str, float]) -> str:
     """The most likely words of a row of short pieces: each gap stays or goes, and signs
     stand for letters or divide words."""
+    known: dict[str, float] = {}
+
     def cost_of(word: str) -> float:
-        return word_cost(word, costs, words)
+        cost = known.get(word)
+        if cost is None:
+            cost = known[word] = word_cost(word, costs, words)
+        return cost
 
     def end() -> tuple[float, tuple]:
         return min(((cost + cost_of(word), (before, word)) for word, (cost, before) in paths.items()), key=lambda p: p[0])
@@ -208,20 +216,27 @@ def join_pieces(row: str, costs: np.ndarray, words: dict[str, float]) -> str:
     return " ".join(filter(None, _unchained(end()[1])))
 
 
+# Marks the hash of a whole word, as against the start of a longer one.
+_WHOLE = zlib.crc32(b"=")
+
+
+# A token in plain spelling, whether that is no known word, and its features. Plain tuples cost
+# the garbage collector nothing, however many are remembered.
+Token = tuple[str, bool, bytes]
+
+
 @dataclass
 class WordFeatures:
     """Hashed features of texts: restored words and the starts of longer ones."""
 
-    costs: np.ndarray
+    costs: list
     words: dict[str, float] = field(default_factory=dict)
-    known: dict[str, bytes] = field(default_factory=dict)
-    joined: dict[str, str] = field(default_factory=dict)
-    plain: dict[str, str] = field(default_factory=dict)
-    odd: set[str] = field(default_factory=set)
+    known: dict[str, Token] = field(default_factory=dict)
+    joined: dict[str, list[str]] = field(default_factory=dict)
     starts: set[str] = field(default_factory=set)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "joined": {}, "plain": {}, "odd": set(), "starts": set()}
+        return self.__dict__ | {"known": {}, "joined": {}, "starts": set()}
 
     def may_join(self, row: str) -> bool:
         """Whether a row has an uncommon piece, and signs for letters or pieces that make up a known word."""
@@ -233,82 +248,93 @@ class WordFeatures:
         return any("".join(plain[i:j]) in self.words for i in range(len(plain))
                    for j in range(i + 2, min(i + LONGEST_WORD, len(plain)) + 1))
 
-    def join(self, pieces: re.Match) -> str:
+    def join(self, pieces: list[str]) -> list[str]:
         """A row of short pieces as the words that they most likely are."""
-        row = pieces[0]
+        row = " ".join(pieces)
         words = self.joined.get(row)
         if words is None:
-            words = join_pieces(row, self.costs, self.words) if self.may_join(row) else row
+            words = join_pieces(row, self.costs, self.words).split() if self.may_join(row) else pieces
             if len(row) <= CACHED_LENGTH:
                 self.joined[row] = words
         return words
 
+    def tokens(self, text: str) -> list[str]:
+        """The lower-case tokens of a text, with rows of short ones joined."""
+        tokens = text.lower().split()
+        short = [i for i, token in enumerate(tokens) if len(token) <= SHORT]
+        # From the end, so that the places before a row stay as they are.
+        end = len(short)
+        for k in range(len(short) - 1, -1, -1):
+            if k and short[k - 1] == short[k] - 1:
+                continue
+            if end - k > 1:
+                tokens[short[k]:short[end - 1] + 1] = self.join(tokens[short[k]:short[end - 1] + 1])
+            end = k
+        return tokens
+
     def restored(self, token: str) -> str:
         """A token in plain spelling, without signs around it."""
-        if _DISGUISED.search(token.rstrip("#*$%&!.,;:?|")) and not ("@" in token and _EMAIL.search(token)):
+        core = token.rstrip("#*$%&!.,;:?|")
+        if (_STRETCHED if core.isalpha() else _DISGUISED).search(core) and not ("@" in token and _EMAIL.search(token)):
             token = restore(token, self.costs)
         return token.strip(_AROUND)
 
-    def split_words(self, tokens: list[str]) -> list[str]:
+    def split_words(self, tokens: list[Token]) -> list[str]:
         """Words that stand in ``tokens`` in pieces of any length and are likelier than these.
         One of the first two pieces must not be a word itself, as words in a row are seldom one."""
         if not self.starts:
             self.starts = {word[:n] for word in self.words for n in range(2, len(word) + 1)} or {""}
-        # Only around pieces that are no words is there anything to put together.
-        odd = [i for i, token in enumerate(tokens) if token in self.odd]
+        starts = self.starts
         found = []
-        for i in sorted({i - 1 for i in odd if i}.union(odd)):
-            plain = [self.plain[t] for t in tokens[i:i + 2]]
-            if len(plain) < 2 or plain[0] + plain[1] not in self.starts:
-                continue
-            plain = [self.plain[t] for t in tokens[i:i + LONGEST_WORD]]
-            word, apart = plain[0], word_cost(plain[0], self.costs, self.words)
-            for n, piece in enumerate(plain[1:], 1):
+        for i in [i for i, ((a, a_odd, _), (b, b_odd, _)) in enumerate(pairwise(tokens)) if (a_odd or b_odd) and a + b in starts]:
+            word = tokens[i][0]
+            for n, (piece, _, _) in enumerate(tokens[i + 1:i + LONGEST_WORD], 1):
                 word += piece
-                if not piece or word not in self.starts:
+                if not piece or word not in starts:
                     break
-                apart += word_cost(piece, self.costs, self.words)
-                if self.words.get(word, np.inf) + n * JOIN_COST < apart:
-                    found.append(word)
+                if word in self.words:
+                    apart = sum(word_cost(part, self.costs, self.words) for part, _, _ in tokens[i:i + n + 1])
+                    if self.words[word] + n * JOIN_COST < apart:
+                        found.append(word)
         return found
 
-    def learn(self, tokens: Iterable[str]) -> None:
-        """Keep the plain spelling and the features of tokens not seen before."""
-        for token in [t for t in tokens if t not in self.known]:
-            plain = self.plain[token] = self.restored(token)
-            if plain and plain not in self.words:
-                self.odd.add(token)
-            self.known[token] = self.of_plain(plain)
+    def learn(self, tokens: list[str]) -> list[Token]:
+        """The plain spelling and the features of each token, kept for the next time."""
+        found = list(map(self.known.get, tokens))
+        for i in [i for i, token in enumerate(found) if token is None]:
+            plain = self.restored(tokens[i])
+            found[i] = self.known[tokens[i]] = (plain, bool(plain) and plain not in self.words, self.of_plain(plain))
+        return found
 
     def of_token(self, token: str) -> bytes:
         return self.of_plain(self.restored(token))
 
     @staticmethod
     def of_plain(token: str) -> bytes:
-        starts = [part for w in _WORDS.findall(token)
-                  for part in ("=" + w, *(w[:n] for n in (4, 5, 6, 7) if len(w) > n))]
-        return np.array([zlib.crc32(p.encode("utf-8", "replace")) % BUCKETS for p in starts], np.int32).tobytes()
+        found = []
+        for word in (token,) if token.isalpha() else _WORDS.findall(token):
+            letters = word.encode("utf-8", "replace")
+            found.append(zlib.crc32(letters, _WHOLE))
+            if len(letters) > len(word):
+                found += [zlib.crc32(word[:n].encode("utf-8", "replace")) for n in range(4, min(len(word), 8))]
+            else:
+                found += [zlib.crc32(letters[:n]) for n in range(4, min(len(word), 8))]
+        return array("I", found).tobytes()
 
     def of_text(self, text: str) -> np.ndarray:
         """Distinct features of a text; those that occur again also count as second
         features, numbered from ``BUCKETS``."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-            self.plain.clear()
-            self.odd.clear()
         if len(self.joined) > CACHED_WORDS:
             self.joined.clear()
-        row = _PIECES.sub(self.join, text.lower()).split()
-        tokens = Counter(row)
-        self.learn(tokens)
-        words = self.split_words(row)
-        if words:
-            tokens.update(words)
-            self.learn(words)
-        found = [self.known[t] for t in tokens]
-        found += [self.known[t] for t, n in tokens.items() if n > 1]
-        features, n = np.unique(np.frombuffer(b"".join(found), np.int32), return_counts=True)
-        return np.concatenate([features, features[n > 1] + BUCKETS])
+        tokens = self.learn(self.tokens(text))
+        tokens += self.learn(self.split_words(tokens))
+        found = [features for _, _, features in tokens]
+        features = np.sort((np.frombuffer(b"".join(found), np.uint32) % BUCKETS).astype(np.int32))
+        first = np.ones(len(features) + 1, bool)
+        np.not_equal(features[1:], features[:-1], out=first[1:-1])
+        return np.concatenate([features[first[:-1]], features[first[:-1] & ~first[1:]] + BUCKETS])
 
 
 SHRINK = 3.0
