@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from seamline.functions import html as H
+from seamline.plans.retailers import parse_cards
+from seamline.schemas import TABLE_SCHEMAS
 
 PAGES = 100
 
@@ -26,3 +29,12 @@ def test_category_pages():
 def test_crawl_pages():
     _handed_on_in_parts(H.page_batches([_batch()], ["page_id"], with_text=False))
     _handed_on_in_parts(H.select_batches([_batch()], "h1", None, None))
+
+
+def test_category_pages_reach_python_in_small_batches(spark, capsys):
+    """Batches for Arrow hold thousands of pages. Each page is parsed once."""
+    pages = spark.createDataFrame([], TABLE_SCHEMAS["category_pages"])
+    cards = parse_cards(pages, spark.createDataFrame([], TABLE_SCHEMAS["listing_layouts"])).select("page_id", F.explode("cards"))
+    cards.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
