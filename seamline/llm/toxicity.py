@@ -19,10 +19,9 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -34,7 +33,10 @@ from seamline.llm.labels import fold, labelled_texts
 
 FOLDS, HELD_OUT = 4, 2
 TOXIC_FROM = 0.3
-CACHED_WORDS = 400_000
+# Words are counted in portions of about this many different ones.
+COUNTED_WORDS = 400_000
+# So many tokens are remembered at a time. Frequent ones are soon learnt again.
+CACHED_WORDS = 100_000
 BUCKETS = 1 << 18
 
 # Letters that digits and signs stand for in disguised words.
@@ -144,19 +146,19 @@ def vocabulary(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
     """Costs of the words that make up at least one in ``KNOWN_IN`` of all texts' words, so that
     there are at most as many, however large the corpus is."""
     def summed(tokens: Counter) -> pa.RecordBatch:
-        words: Counter = Counter()
+        words = Counter({token: n for token, n in tokens.items() if token.isalpha()})
         for token, n in tokens.items():
-            for word in _QUOTED_WORDS.findall(token):
-                words[word] += n
-        return pa.RecordBatch.from_pydict({"word": pa.array([w.encode("utf-8", "replace") for w in words], pa.binary()).cast(pa.string()),
-                                           "n": pa.array(words.values(), pa.int64())})
+            if not token.isalpha():
+                for word in _QUOTED_WORDS.findall(token):
+                    words[word] += n
+        return pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "n": pa.array(words.values(), pa.int64())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens: Counter = Counter()
         for batch in slices(batches):
             for text in texts_of(batch.column(0)):
                 tokens.update(text.lower().split())
-            if len(tokens) > CACHED_WORDS:
+            if len(tokens) > COUNTED_WORDS:
                 yield summed(tokens)
                 tokens.clear()
         yield summed(tokens)
@@ -220,9 +222,9 @@ def join_pieces(row: str, costs: list, words: dict[str, float]) -> str:
 _WHOLE = zlib.crc32(b"=")
 
 
-# A token in plain spelling, whether that is no known word, and its features. Plain tuples cost
-# the garbage collector nothing, however many are remembered.
-Token = tuple[str, bool, bytes]
+# A token in plain spelling, and its features. Plain tuples cost the garbage collector nothing,
+# however many are remembered.
+Token = tuple[str, bytes]
 
 
 @dataclass
@@ -232,11 +234,12 @@ class WordFeatures:
     costs: list
     words: dict[str, float] = field(default_factory=dict)
     known: dict[str, Token] = field(default_factory=dict)
+    searched: dict[str, str] = field(default_factory=dict)
     joined: dict[str, list[str]] = field(default_factory=dict)
     starts: set[str] = field(default_factory=set)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "joined": {}, "starts": set()}
+        return self.__dict__ | {"known": {}, "searched": {}, "joined": {}, "starts": set()}
 
     def may_join(self, row: str) -> bool:
         """Whether a row has an uncommon piece, and signs for letters or pieces that make up a known word."""
@@ -276,41 +279,54 @@ class WordFeatures:
         """A token in plain spelling, without signs around it."""
         core = token.rstrip("#*$%&!.,;:?|")
         if (_STRETCHED if core.isalpha() else _DISGUISED).search(core) and not ("@" in token and _EMAIL.search(token)):
-            token = restore(token, self.costs)
+            plain = self.searched.get(token)
+            if plain is None:
+                plain = self.searched[token] = restore(token, self.costs)
+            token = plain
         return token.strip(_AROUND)
 
-    def split_words(self, tokens: list[Token]) -> list[str]:
+    def split_words(self, tokens: list[Token], odd: list[int]) -> list[str]:
         """Words that stand in ``tokens`` in pieces of any length and are likelier than these.
-        One of the first two pieces must not be a word itself, as words in a row are seldom one."""
+        One of the first two pieces must be ``odd``, no word itself, as words in a row are seldom one."""
         if not self.starts:
             self.starts = {word[:n] for word in self.words for n in range(2, len(word) + 1)} or {""}
         starts = self.starts
         found = []
-        for i in [i for i, ((a, a_odd, _), (b, b_odd, _)) in enumerate(pairwise(tokens)) if (a_odd or b_odd) and a + b in starts]:
+        firsts = {i for k in odd for i in (k - 1, k) if 0 <= i < len(tokens) - 1}
+        for i in [i for i in firsts if tokens[i][0] + tokens[i + 1][0] in starts]:
             word = tokens[i][0]
-            for n, (piece, _, _) in enumerate(tokens[i + 1:i + LONGEST_WORD], 1):
+            for n, (piece, _) in enumerate(tokens[i + 1:i + LONGEST_WORD], 1):
                 word += piece
                 if not piece or word not in starts:
                     break
                 if word in self.words:
-                    apart = sum(word_cost(part, self.costs, self.words) for part, _, _ in tokens[i:i + n + 1])
+                    apart = sum(word_cost(part, self.costs, self.words) for part, _ in tokens[i:i + n + 1])
                     if self.words[word] + n * JOIN_COST < apart:
                         found.append(word)
         return found
 
-    def learn(self, tokens: list[str]) -> list[Token]:
-        """The plain spelling and the features of each token, kept for the next time."""
+    def learn(self, tokens: list[str]) -> tuple[list[Token], list[int]]:
+        """The plain spelling and the features of each token, and the places of those that are no
+        known words. Such ones seldom come again, so only known words are kept for the next time."""
         found = list(map(self.known.get, tokens))
+        odd = []
         for i in [i for i, token in enumerate(found) if token is None]:
             plain = self.restored(tokens[i])
-            found[i] = self.known[tokens[i]] = (plain, bool(plain) and plain not in self.words, self.of_plain(plain))
-        return found
+            found[i] = (plain, self.of_plain(plain))
+            if plain in self.words:
+                self.known[tokens[i]] = found[i]
+            elif plain:
+                odd.append(i)
+        return found, odd
 
     def of_token(self, token: str) -> bytes:
         return self.of_plain(self.restored(token))
 
     @staticmethod
     def of_plain(token: str) -> bytes:
+        if token.isascii() and token.isalpha():
+            letters = token.encode()
+            return array("I", [zlib.crc32(letters, _WHOLE), *[zlib.crc32(letters[:n]) for n in range(4, min(len(letters), 8))]]).tobytes()
         found = []
         for word in (token,) if token.isalpha() else _WORDS.findall(token):
             letters = word.encode("utf-8", "replace")
@@ -324,14 +340,14 @@ class WordFeatures:
     def of_text(self, text: str) -> np.ndarray:
         """Distinct features of a text; those that occur again also count as second
         features, numbered from ``BUCKETS``."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if len(self.joined) > CACHED_WORDS:
-            self.joined.clear()
-        tokens = self.learn(self.tokens(text))
-        tokens += self.learn(self.split_words(tokens))
-        found = [features for _, _, features in tokens]
-        features = np.sort((np.frombuffer(b"".join(found), np.uint32) % BUCKETS).astype(np.int32))
+        for remembered in (self.known, self.searched, self.joined):
+            if len(remembered) > CACHED_WORDS:
+                remembered.clear()
+        tokens, odd = self.learn(self.tokens(text))
+        tokens += self.learn(self.split_words(tokens, odd))[0]
+        found = [features for _, features in tokens]
+        features = (np.frombuffer(b"".join(found), np.uint32) & (BUCKETS - 1)).astype(np.int32)
+        features.sort()
         first = np.ones(len(features) + 1, bool)
         np.not_equal(features[1:], features[:-1], out=first[1:-1])
         return np.concatenate([features[first[:-1]], features[first[:-1] & ~first[1:]] + BUCKETS])
@@ -436,9 +452,10 @@ def _fit_evidence(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Probability that a text is toxic. A null text counts as empty."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.probability(t) for t in texts], dtype="float64")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # One text at a time is a Python object, however many an Arrow batch holds.
+        return pa.array([model.probability(t.as_py()) for t in texts], pa.float64())
 
     return score(text)
 

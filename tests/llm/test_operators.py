@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import itertools
 import random
 import re
 from collections import Counter
@@ -248,6 +249,13 @@ def test_toxic_words_in_disguise(spark):
     assert model.features.of_token("ann@mail.example,") == model.features.of_token("ann mail example")
 
 
+def test_only_known_words_are_remembered():
+    """Rare words, here made up, must not fill the memory of a task."""
+    features = toxicity.WordFeatures(np.zeros((28, 28, 28)).tolist(), {"rain": 5.0})
+    found = features.of_text(" ".join(["rain", *map("".join, itertools.permutations("abcdefg", 5))]))
+    assert len(found) > 2000 and list(features.known) == ["rain"]
+
+
 def test_page_texts(spark):
     # Made-up pages of one site with a notice that no tag or class gives away.
     pages = [(i, "http://a.example/x", f"<body><div><i>Read our news</i></div><nav>m{i}</nav><div id=c><h1>T{i}</h1><p>a &amp;  b<br>c{i}"
