@@ -23,6 +23,14 @@ def prices(df):
     return sorted((r.product_id, r.product_price, r.scrapy_datetime) for r in df.collect())
 
 
+def test_large_snapshot_is_written_by_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(ct, "ROWS_PER_TASK", 1000)
+    root = os.path.join(workdir, "table")
+    ct.append_snapshot(spark, rows(spark, *((i, 10.0, MORNING) for i in range(4000))), root)
+    stored = ct.read_catalog(spark, root)
+    assert stored.count() == 4000 and len(stored.inputFiles()) > 3
+
+
 def test_interrupted_replacement(spark, workdir, monkeypatch):
     root = os.path.join(workdir, "table")
     ct.append_snapshot(spark, rows(spark, (1, 10.0, MORNING), (2, 20.0, EVENING)), root)
