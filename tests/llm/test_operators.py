@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 import itertools
+import os
 import random
 import re
 from collections import Counter

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seamline.functions import html as H
 from seamline.plans.retailers import parse_cards
 from seamline.schemas import TABLE_SCHEMAS
+from seamline.sources.pages import parse_pages
 
 PAGES = 100
 
@@ -38,3 +39,11 @@ def test_category_pages_reach_python_in_small_batches(spark, capsys):
     cards.explain()
     plan = capsys.readouterr().out
     assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
+
+
+def test_crawl_pages_reach_python_in_small_batches(spark, capsys):
+    """As for category pages, also if several fields of a page are read."""
+    parsed = parse_pages(spark.createDataFrame([], TABLE_SCHEMAS["crawl_pages"]), ["page_id"])
+    parsed.filter("page.has_headline").select("page_id", "page.headline", "page.price_text").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
