@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from seamline.functions import html as H
-from seamline.plans.retailers import parse_cards
+from seamline.plans.retailers import fitting_layouts, parse_cards
 from seamline.schemas import TABLE_SCHEMAS
 from seamline.sources.pages import parse_pages
 
@@ -47,3 +47,12 @@ def test_crawl_pages_reach_python_in_small_batches(spark, capsys):
     parsed.filter("page.has_headline").select("page_id", "page.headline", "page.price_text").explain()
     plan = capsys.readouterr().out
     assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark):
+    # Made-up pages in a single partition.
+    layout = dict.fromkeys(TABLE_SCHEMAS["listing_layouts"].fieldNames(), "x") | {"layout_id": 1}
+    pages = [{"page_id": i, "layout_id": 1, "http_status": 200, "html": "<x></x>"} for i in range(PAGES)]
+    found = fitting_layouts(spark.createDataFrame(pages, "page_id long, layout_id long, http_status int, html string").coalesce(1),
+                            spark.createDataFrame([layout], TABLE_SCHEMAS["listing_layouts"]))
+    assert found.count() == PAGES and "REPARTITION_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
