@@ -17,7 +17,7 @@ import re
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -37,6 +37,10 @@ TOXIC_FROM = 0.3
 COUNTED_WORDS = 400_000
 # So many tokens are remembered at a time. Frequent ones are soon learnt again.
 CACHED_WORDS = 100_000
+# Texts of about so many characters are hashed together.
+TAKEN_TOGETHER = 100_000
+# The features of words that cost less, about one in 160,000, are remembered.
+KEPT_COST = 12.0
 BUCKETS = 1 << 18
 
 # Letters that digits and signs stand for in disguised words.
@@ -222,6 +226,62 @@ def join_pieces(row: str, costs: list, words: dict[str, float]) -> str:
 _WHOLE = zlib.crc32(b"=")
 
 
+def _checksum_steps() -> np.ndarray:
+    """How each byte changes a CRC-32."""
+    steps = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        steps = np.where(steps & 1, steps >> 1 ^ 0xEDB88320, steps >> 1).astype(np.uint32)
+    return steps
+
+
+_STEPS = _checksum_steps()
+_IS_LETTER = np.array([chr(code).isalpha() and code < 128 for code in range(256)])
+# Longer words are hashed one by one.
+_HASHED_TOGETHER = 32
+# What ``_WHOLE`` changes in the hash of a word depends on the word's length only.
+_WHOLE_OF_LENGTH = np.array([zlib.crc32(bytes(n), _WHOLE) ^ zlib.crc32(bytes(n)) for n in range(_HASHED_TOGETHER + 1)], np.uint32)
+
+
+def hashed_words(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all plain tokens of several texts, as ``WordFeatures.of_plain`` gives them, and the
+    number of the text that each is of. Words in ASCII are hashed together, letter by letter."""
+    joined = [" ".join(tokens) for tokens in texts]
+    found, owners = [], []
+
+    def one_by_one(owner: int, text: str) -> None:
+        found.append(np.frombuffer(WordFeatures.of_plain(text), np.uint32))
+        owners.append(np.full(len(found[-1]), owner))
+
+    for owner, text in enumerate(joined):
+        if not text.isascii():
+            one_by_one(owner, " ".join([token for token in texts[owner] if not token.isascii()]))
+            joined[owner] = " ".join([token for token in texts[owner] if token.isascii()])
+    text = f" {' '.join(joined)} "
+    ends = np.cumsum([len(part) + 1 for part in joined])
+    letters = np.frombuffer(text.encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(_IS_LETTER[letters])) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    # The longest first, so that those that go on are always the first ones.
+    order = np.argsort(-lengths)
+    starts, lengths = starts[order], lengths[order]
+    owner_of = np.searchsorted(ends, starts, side="right")
+    n_long = int(np.searchsorted(-lengths, -_HASHED_TOGETHER))
+    for k in range(n_long):
+        one_by_one(int(owner_of[k]), text[starts[k]:starts[k] + lengths[k]])
+    starts, lengths, owner_of = starts[n_long:], lengths[n_long:], owner_of[n_long:]
+    hashes = np.full(len(lengths), 0xFFFFFFFF, np.uint32)
+    going = np.searchsorted(-lengths, -np.arange(1, _HASHED_TOGETHER + 2), side="right").tolist()
+    for k, n in enumerate(going[:-1]):
+        if not n:
+            break
+        part = hashes[:n]
+        hashes[:n] = _STEPS[(part ^ letters[starts[:n] + k]) & 0xFF] ^ part >> 8
+        if 4 <= k + 1 < 8:
+            found.append(~hashes[:going[k + 1]])
+            owners.append(owner_of[:going[k + 1]])
+    return np.concatenate([*found, ~hashes ^ _WHOLE_OF_LENGTH[lengths]]), np.concatenate([*owners, owner_of])
+
+
 # A token in plain spelling, and its features. Plain tuples cost the garbage collector nothing,
 # however many are remembered.
 Token = tuple[str, bytes]
@@ -305,19 +365,31 @@ class WordFeatures:
                         found.append(word)
         return found
 
-    def learn(self, tokens: list[str]) -> tuple[list[Token], list[int]]:
-        """The plain spelling and the features of each token, and the places of those that are no
-        known words. Such ones seldom come again, so only known words are kept for the next time."""
+    def plain(self, tokens: list[str]) -> list[str]:
+        """Each token in plain spelling. One search tells whether any word of letters needs a closer look."""
+        if _STRETCHED.search(" ".join(tokens)):
+            return [self.restored(token) for token in tokens]
+        return [token if token.isalpha() else self.restored(token) for token in tokens]
+
+    def learn(self, tokens: list[str]) -> tuple[list[Token], list[int], list[str]]:
+        """The plain spelling and the features of each token, the places of those that are no known
+        words, and the plain spellings whose features ``hashed_words`` is to find.
+        Those are the rarer ones: as they seldom come again, only the others are kept for the next time."""
         found = list(map(self.known.get, tokens))
-        odd = []
-        for i in [i for i, token in enumerate(found) if token is None]:
-            plain = self.restored(tokens[i])
-            found[i] = (plain, self.of_plain(plain))
-            if plain in self.words:
-                self.known[tokens[i]] = found[i]
-            elif plain:
-                odd.append(i)
-        return found, odd
+        odd, rare = [], []
+        new = [i for i, token in enumerate(found) if token is None]
+        cost_of = self.words.get
+        for i, plain in zip(new, self.plain([tokens[i] for i in new])):
+            cost = cost_of(plain)
+            if cost is not None and cost <= KEPT_COST:
+                found[i] = self.known[tokens[i]] = (plain, self.of_plain(plain))
+                continue
+            found[i] = (plain, b"")
+            if plain:
+                rare.append(plain)
+                if cost is None:
+                    odd.append(i)
+        return found, odd, rare
 
     def of_token(self, token: str) -> bytes:
         return self.of_plain(self.restored(token))
@@ -340,17 +412,42 @@ class WordFeatures:
     def of_text(self, text: str) -> np.ndarray:
         """Distinct features of a text; those that occur again also count as second
         features, numbered from ``BUCKETS``."""
-        for remembered in (self.known, self.searched, self.joined):
-            if len(remembered) > CACHED_WORDS:
-                remembered.clear()
-        tokens, odd = self.learn(self.tokens(text))
-        tokens += self.learn(self.split_words(tokens, odd))[0]
-        found = [features for _, features in tokens]
-        features = (np.frombuffer(b"".join(found), np.uint32) & (BUCKETS - 1)).astype(np.int32)
-        features.sort()
-        first = np.ones(len(features) + 1, bool)
-        np.not_equal(features[1:], features[:-1], out=first[1:-1])
-        return np.concatenate([features[first[:-1]], features[first[:-1] & ~first[1:]] + BUCKETS])
+        return self._of_some([text])[0]
+
+    def of_texts(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """``of_text`` of each text, some of them at a time."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text) + 1
+            if size > TAKEN_TOGETHER:
+                yield from self._of_some(some)
+                some, size = [], 0
+        if some:
+            yield from self._of_some(some)
+
+    def _of_some(self, texts: list[str]) -> list[np.ndarray]:
+        kept, rare = [], []
+        for text in texts:
+            for remembered in (self.known, self.searched, self.joined):
+                if len(remembered) > CACHED_WORDS:
+                    remembered.clear()
+            tokens, odd, new = self.learn(self.tokens(text))
+            split, _, new_split = self.learn(self.split_words(tokens, odd))
+            kept.append(b"".join([features for _, features in tokens + split]))
+            rare.append(new + new_split)
+        hashed, owners = hashed_words(rare)
+        every = np.concatenate([np.frombuffer(b"".join(kept), np.uint32), hashed]).astype(np.int64) & (BUCKETS - 1)
+        # Sorted by text and feature.
+        every += np.concatenate([np.repeat(np.arange(len(texts)), [len(part) // 4 for part in kept]), owners]) * BUCKETS
+        every.sort()
+        first = np.ones(len(every) + 1, bool)
+        np.not_equal(every[1:], every[:-1], out=first[1:-1])
+        once, again = every[first[:-1]], every[first[:-1] & ~first[1:]]
+        bounds = np.arange(1, len(texts)) * BUCKETS
+        features = [(part & (BUCKETS - 1)).astype(np.int32) for part in (once, again)]
+        return [np.concatenate([a, b + BUCKETS]) for a, b in zip(np.split(features[0], np.searchsorted(once, bounds)),
+                                                                 np.split(features[1], np.searchsorted(again, bounds)))]
 
 
 SHRINK = 3.0
@@ -376,9 +473,12 @@ class ToxicityModel:
     weights: np.ndarray
 
     def probability(self, text: str | None) -> float:
-        found = self.features.of_text(text or "")
-        odds = _summary(self.evidence[found], np.searchsorted(found, BUCKETS)) @ self.weights
-        return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+        return next(self.probabilities([text]))
+
+    def probabilities(self, texts: Iterable[str | None]) -> Iterator[float]:
+        for found in self.features.of_texts(text or "" for text in texts):
+            odds = _summary(self.evidence[found], np.searchsorted(found, BUCKETS)) @ self.weights
+            yield float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, odds: float) -> np.ndarray:
@@ -394,7 +494,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = F
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [features.of_text(t).tobytes() for t in texts_of(batch.column("text"))]
+            found = [found.tobytes() for found in features.of_texts(texts_of(batch.column("text")))]
             yield pa.RecordBatch.from_pydict({"features": found, "label": batch.column("label").cast(pa.int32())})
 
     return ToxicityModel(features, *_fit_evidence(stored(labelled.mapInArrow(extract, "features binary, label int"), "labelled-features")))
@@ -454,8 +554,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Probability that a text is toxic. A null text counts as empty."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        # One text at a time is a Python object, however many an Arrow batch holds.
-        return pa.array([model.probability(t.as_py()) for t in texts], pa.float64())
+        # Few texts at a time are Python objects, however many an Arrow batch holds.
+        return pa.array(model.probabilities(t.as_py() for t in texts), pa.float64())
 
     return score(text)
 

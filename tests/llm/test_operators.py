@@ -249,6 +249,20 @@ def test_toxic_words_in_disguise(spark):
     assert model.features.of_token("ann@mail.example,") == model.features.of_token("ann mail example")
 
 
+def test_texts_hashed_together_have_the_features_of_each_alone():
+    """Rare words of several texts are hashed at once: long, short, accented and joined by signs."""
+    texts = ["", "plum", "plum plums plumtree " + "q" * 33 + " " + "wz" * 16, "größer plum-tree, naïve plumtree plumtree", "12:30 --- x1y2", ""]
+    tokens = [text.split() for text in texts]
+    values, owners = toxicity.hashed_words(tokens)
+    for number, words in enumerate(tokens):
+        alone = [value for word in words for value in np.frombuffer(toxicity.WordFeatures.of_plain(word), np.uint32).tolist()]
+        assert sorted(values[owners == number].tolist()) == sorted(alone)
+    features = toxicity.WordFeatures(np.ones((28, 28, 28)).tolist(), {"plum": 2.0, "tree": 13.0})
+    together = list(features.of_texts(texts))
+    assert len(together) == len(texts) and all(np.array_equal(a, features.of_text(t)) for a, t in zip(together, texts))
+
+
+
 def test_only_known_words_are_remembered():
     """Rare words, here made up, must not fill the memory of a task."""
     features = toxicity.WordFeatures(np.zeros((28, 28, 28)).tolist(), {"rain": 5.0})
