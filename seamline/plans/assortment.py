@@ -12,6 +12,7 @@ from seamline.functions.text import has_text
 from seamline.operators.sequence import with_previous
 from seamline.plans.market import _DISTINCT, history
 from seamline.schemas import CATALOG_COLUMNS
+from seamline.sources.catalog_table import ROWS_PER_TASK
 from seamline.sources.tables import catalog_history
 
 
@@ -269,27 +270,26 @@ def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles added and dropped between consecutive snapshots.
 
     With K the articles present in both a snapshot and the one before it,
-    added = |S| - K and removed = |S_prev| - K. K is an equi-join on
-    (article, previous snapshot), so no snapshot is held whole in one task.
+    added = |S| - K and removed = |S_prev| - K. An article counts for K if the last
+    snapshot that listed it is the one before. So its rows meet in one task, and the number of
+    tasks follows that of the rows: Spark would choose it by their compressed size, which is
+    a small fraction of what they take in memory.
     """
-    p = catalog_history(spark, data_dir).select("scrapy_datetime", "product_id").distinct()
-    seq = with_previous(p.select("scrapy_datetime").distinct(), "scrapy_datetime",
-                        "prev_datetime")
-    sizes = p.groupBy("scrapy_datetime").agg(F.count(F.lit(1)).alias("n_products"))
-    with_prev = p.join(seq, "scrapy_datetime")
-    earlier = p.select("product_id", F.col("scrapy_datetime").alias("prev_datetime"))
-    kept = (with_prev.join(earlier, ["product_id", "prev_datetime"], "left_semi")
-            .groupBy("scrapy_datetime").agg(F.count(F.lit(1)).alias("kept")))
-    prev_sizes = sizes.select(F.col("scrapy_datetime").alias("prev_datetime"),
-                              F.col("n_products").alias("n_prev"))
-    out = (seq.filter(F.col("prev_datetime").isNotNull())
-           .join(sizes, "scrapy_datetime")
-           .join(prev_sizes, "prev_datetime")
-           .join(kept, "scrapy_datetime", "left"))
-    k = F.coalesce(F.col("kept"), F.lit(0))
-    return out.select("scrapy_datetime", "prev_datetime", "n_products",
-                      (F.col("n_products") - k).cast("long").alias("n_added"),
-                      (F.col("n_prev") - k).cast("long").alias("n_removed"))
+    rows = catalog_history(spark, data_dir).select("scrapy_datetime", "product_id")
+    p = rows.repartition(1 + rows.count() // ROWS_PER_TASK, "product_id").distinct()
+    last = F.lag("scrapy_datetime").over(Window.partitionBy("product_id").orderBy("scrapy_datetime"))
+    listed = (p.withColumn("last_datetime", F.when(F.col("product_id").isNotNull(), last))
+              .groupBy("scrapy_datetime", "last_datetime").agg(F.count(F.lit(1)).alias("n")))
+    seq = with_previous(rows.select("scrapy_datetime").distinct(), "scrapy_datetime", "prev_datetime")
+    sizes = (listed.join(seq.filter(F.col("prev_datetime").isNotNull()), "scrapy_datetime")
+             .groupBy("scrapy_datetime", "prev_datetime")
+             .agg(F.sum("n").alias("n_products"),
+                  F.sum(F.when(F.col("last_datetime") == F.col("prev_datetime"), F.col("n")).otherwise(0)).alias("kept")))
+    prev_sizes = listed.groupBy(F.col("scrapy_datetime").alias("prev_datetime")).agg(F.sum("n").alias("n_prev"))
+    return sizes.join(prev_sizes, "prev_datetime").select(
+        "scrapy_datetime", "prev_datetime", "n_products",
+        (F.col("n_products") - F.col("kept")).alias("n_added"),
+        (F.col("n_prev") - F.col("kept")).alias("n_removed"))
 
 
 FIT_SHARE_BY_CATEGORY_SQL = _DISTINCT + """

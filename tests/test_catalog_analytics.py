@@ -3,7 +3,9 @@ and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
+import datetime
 import os
+import re
 
 import pytest
 
@@ -52,3 +54,15 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_tasks_of_assortment_changes_follow_the_rows(spark, tmp_path, monkeypatch):
+    """A task holds a bounded number of rows, and what it holds does not change the result."""
+    monkeypatch.setattr(A, "ROWS_PER_TASK", 4)
+    days = [datetime.datetime(2024, 3, day) for day in (1, 2, 5)]
+    listed = [(days[0], 1), (days[0], 2), (days[0], 3), (days[1], 2), (days[1], 2), (days[1], 4), (days[2], 1), (days[2], 2), (days[2], 5)]
+    spark.createDataFrame(listed, "scrapy_datetime timestamp_ntz, product_id long").write.parquet(f"{tmp_path}/catalog_history.parquet")
+    changes = A.assortment_changes(spark, str(tmp_path))
+    assert sorted(map(tuple, changes.collect())) == [(days[1], days[0], 2, 1, 2), (days[2], days[1], 3, 2, 1)]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[product_id#\d+L\], 3", plan)
